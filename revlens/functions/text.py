@@ -7,11 +7,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode white space (the White_Space property), which only separates tokens.
+WHITE_SPACE_CLASS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
 # One word token: a run of letters, digits, marks and underscores, where an
 # ASCII apostrophe between two such characters stays inside (don't); otherwise
-# every single non-space character is a token of its own. (?U) makes white
-# space Unicode-aware.
-WORD_TOKEN_PATTERN = r"(?U)[\p{L}\p{N}\p{M}_]+(?:'[\p{L}\p{N}\p{M}_]+)*|\S"
+# every single non-space character is a token of its own.
+WORD_TOKEN_PATTERN = r"[\p{L}\p{N}\p{M}_]+(?:'[\p{L}\p{N}\p{M}_]+)*|[^" + WHITE_SPACE_CLASS + "]"
 
 # Characters removed before tokenising: ASCII comma and ASCII double quote.
 STRIPPED_CHARACTERS = ',"'
