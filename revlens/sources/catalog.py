@@ -64,3 +64,44 @@ def run_sql(spark: SparkSession, query: str, database: str | None = None,
         df.write.mode("errorifexists").parquet(output)
         return spark.read.parquet(output)
     return df
+
+
+def convert_to_parquet(spark: SparkSession, df: DataFrame, name: str, location: str,
+                       partition_by: list[str]) -> DataFrame:
+    """Create a partitioned Parquet table from ``df`` unless ``name`` already exists.
+
+    An existing table is left unchanged (the conversion runs once). After the
+    write the partition folders are registered in the catalog.
+    """
+    if table_exists(spark, name):
+        return spark.table(name)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
+              f"LOCATION '{location}'")
+    recover_partitions(spark, name)
+    return spark.table(name)
+
+
+def refresh_table(spark: SparkSession, name: str, files: str, fmt: str = "parquet") -> DataFrame:
+    """Rescan every file under ``files``, add new columns to the table, report removed ones.
+
+    The rescan merges the schemas of all file footers. Columns found in the
+    files but not in the table are added (``ALTER TABLE ADD COLUMNS``);
+    columns in the table but in no file are only reported, never dropped.
+    Returns (column_name, data_type, change) with change 'added',
+    'removed' or 'unchanged'.
+    """
+    scanned = spark.read.format(fmt).option("mergeSchema", "true").load(files).schema
+    current = spark.table(name).schema
+    have = {f.name: f for f in current.fields}
+    found = {f.name: f for f in scanned.fields}
+    added = [f for f in scanned.fields if f.name not in have]
+    if added:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+    spark.catalog.refreshTable(name)
+    rows = ([(f.name, f.dataType.simpleString(), "unchanged" if f.name in found else "removed")
+             for f in current.fields]
+            + [(f.name, f.dataType.simpleString(), "added") for f in added])
+    return spark.createDataFrame(rows, "column_name string, data_type string, change string")
