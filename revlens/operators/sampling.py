@@ -43,8 +43,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate table to the shared checkpoint folder and cut its lineage."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several later jobs (a model's training and
+    scoring, a report and its file), so it is computed once and survives
+    the loss of the executors that computed it.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -64,7 +69,7 @@ def rank_offsets(df: DataFrame, strata: list[str], keys: list[str], seed: int, p
     offsets = counts.select(*strata, BUCKET,
                             (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
                             F.sum("_cnt").over(by_stratum).alias(STRATUM_SIZE))
-    return hashed, _materialize(offsets)
+    return hashed, materialize(offsets)
 
 
 def smallest_stratum(offsets: DataFrame) -> int:
