@@ -35,9 +35,9 @@ FEATURE_SCHEMA = T.StructType([
 ])
 
 
-def prepared_reviews(spark: SparkSession, data_dir: str, run_time: str, seed: int = 42,
-                     max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
-    """Balanced, split and encoded apparel reviews (not yet written).
+def encoded_reviews(spark: SparkSession, data_dir: str, seed: int = 42,
+                    max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """Balanced, split apparel reviews with their subword ids, mask and segment ids (arrays).
 
     A rating outside 1-5 on a complete row stops the job rather than being
     silently dropped.
@@ -47,7 +47,13 @@ def prepared_reviews(spark: SparkSession, data_dir: str, run_time: str, seed: in
     labelled = labelled.withColumn("label_id", sentiment_to_class_id("sentiment", strict=True))
     ids = sampling.dense_ids(labelled, "row_index", "review_id")
     split = sampling.balance_and_split(ids, ["sentiment"], ["review_id"], SPLIT_FRACTIONS, seed)
-    encoded = encode_text(split, "review_text", max_len)
+    return encode_text(split, "review_text", max_len)
+
+
+def prepared_reviews(spark: SparkSession, data_dir: str, run_time: str, seed: int = 42,
+                     max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """The feature records of :func:`encoded_reviews`: ids as a JSON list, the run time as ``date``."""
+    encoded = encoded_reviews(spark, data_dir, seed, max_len)
     return encoded.select(F.col("review_id").cast("long"), "sentiment", "label_id",
                           F.to_json("input_ids").alias("input_ids"), F.col("review_text").alias("review_body"),
                           F.lit(run_time).alias("date"), "split_type")
@@ -93,3 +99,31 @@ def feature_split_export(spark: SparkSession, data_dir: str, split: str = "train
     out = output_dir or run_dir(spark, "feature_export")
     write_delimited(feature_query(spark, name, split, k), out, sep=",", header=True)
     return read_delimited(spark, out, FEATURE_SCHEMA, sep=",")
+
+
+def export_training_records(spark: SparkSession, data_dir: str, seed: int = 42,
+                            output_dir: str | None = None) -> DataFrame:
+    """Write each prepared review's ids, mask, segment ids and label as sharded record files per split.
+
+    The prepared rows are materialized once; each split is then written by
+    many tasks in parallel, one shard each. Returns the records read back,
+    with their split.
+    """
+    from revlens.operators.sampling import materialize
+    from revlens.sources.records import register
+    register(spark)
+    root = output_dir or run_dir(spark, "training_records")
+    as_long = "array<bigint>"
+    records = materialize(encoded_reviews(spark, data_dir, seed).select(
+        "split_type", F.col("input_ids").cast(as_long).alias("input_ids"),
+        F.col("input_mask").cast(as_long).alias("input_mask"),
+        F.col("segment_ids").cast(as_long).alias("segment_ids"),
+        F.array(F.col("label_id").cast("bigint")).alias("label_ids")))
+    result = None
+    for split in SPLIT_FRACTIONS:
+        path = f"{root}/{split}"
+        (records.where(F.col("split_type") == split).drop("split_type")
+         .write.format("training_records").mode("append").save(path))
+        back = spark.read.format("training_records").load(path).withColumn("split_type", F.lit(split))
+        result = back if result is None else result.unionByName(back)
+    return result

@@ -1,0 +1,220 @@
+"""Training-record files: length-delimited, checksummed examples of integer lists.
+
+Each file holds records of ``input_ids``, ``input_mask``, ``segment_ids``
+and ``label_ids`` (lists of int64), serialised as example messages in the
+common record-file framing: an 8-byte little-endian length, a masked
+CRC-32C of the length, the message, and a masked CRC-32C of the message.
+
+Writing goes through Spark's Python data source API: every task writes one
+shard under a temporary name, and the shards are renamed into place only
+when the whole write commits, so readers never see a partial export. The
+target must be a file system that the driver and all executors mount.
+"""
+
+from __future__ import annotations
+
+import os
+import struct
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.types import StructType
+
+from revlens.session import local_path
+
+RECORD_FIELDS = ("input_ids", "input_mask", "segment_ids", "label_ids")
+RECORD_DDL = ", ".join(f"{f} array<bigint>" for f in RECORD_FIELDS)
+SHARD_SUFFIX = ".tfrecord"
+
+# CRC-32C (Castagnoli), reflected polynomial, and the record framing's mask constant.
+_CRC32C_POLY = 0x82F63B78
+_MASK_DELTA = 0xA282EAD8
+
+
+def _crc_table() -> list[int]:
+    table = []
+    for i in range(256):
+        c = i
+        for _ in range(8):
+            c = (c >> 1) ^ _CRC32C_POLY if c & 1 else c >> 1
+        table.append(c)
+    return table
+
+
+_TABLE = _crc_table()
+
+
+def crc32c(data: bytes) -> int:
+    crc = 0xFFFFFFFF
+    for b in data:
+        crc = _TABLE[(crc ^ b) & 0xFF] ^ (crc >> 8)
+    return crc ^ 0xFFFFFFFF
+
+
+def masked_crc(data: bytes) -> int:
+    crc = crc32c(data)
+    return (((crc >> 15) | (crc << 17)) + _MASK_DELTA) & 0xFFFFFFFF
+
+
+def _varint(n: int) -> bytes:
+    n &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _field(number: int, payload: bytes) -> bytes:
+    return _varint((number << 3) | 2) + _varint(len(payload)) + payload
+
+
+def encode_example(values: dict[str, list[int]]) -> bytes:
+    """An example message mapping each name to a packed int64 list."""
+    entries = b""
+    for name, ints in values.items():
+        packed = b"".join(_varint(int(v)) for v in (ints or []))
+        feature = _field(3, _field(1, packed))
+        entries += _field(1, _field(1, name.encode()) + _field(2, feature))
+    return _field(1, entries)
+
+
+def frame(message: bytes) -> bytes:
+    length = struct.pack("<Q", len(message))
+    return length + struct.pack("<I", masked_crc(length)) + message + struct.pack("<I", masked_crc(message))
+
+
+def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+    shift = result = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return result, pos
+        shift += 7
+
+
+def _fields(buf: bytes):
+    pos = 0
+    while pos < len(buf):
+        key, pos = _read_varint(buf, pos)
+        size, pos = _read_varint(buf, pos)
+        yield key >> 3, buf[pos:pos + size]
+        pos += size
+
+
+def decode_example(message: bytes) -> dict[str, list[int]]:
+    out = {}
+    for _, features in _fields(message):
+        for _, entry in _fields(features):
+            parts = dict(_fields(entry))
+            name = parts[1].decode()
+            ints = []
+            for _, int_list in _fields(parts[2]):
+                for _, packed in _fields(int_list):
+                    pos = 0
+                    while pos < len(packed):
+                        v, pos = _read_varint(packed, pos)
+                        ints.append(v - (1 << 64) if v >= 1 << 63 else v)
+            out[name] = ints
+    return out
+
+
+def read_records(path: str):
+    """Yield the decoded examples of one record file, checking both checksums."""
+    with open(path, "rb") as fh:
+        data = fh.read()
+    pos = 0
+    while pos < len(data):
+        header = data[pos:pos + 8]
+        (length,) = struct.unpack("<Q", header)
+        (crc_len,) = struct.unpack("<I", data[pos + 8:pos + 12])
+        message = data[pos + 12:pos + 12 + length]
+        (crc_msg,) = struct.unpack("<I", data[pos + 12 + length:pos + 16 + length])
+        if crc_len != masked_crc(header) or crc_msg != masked_crc(message):
+            raise ValueError(f"corrupt record in {path} at byte {pos}")
+        yield decode_example(message)
+        pos += 16 + length
+
+
+@dataclass
+class ShardWritten(WriterCommitMessage):
+    temporary: str
+    final: str
+    records: int
+
+
+class TrainingRecordWriter(DataSourceWriter):
+    def __init__(self, path: str):
+        self.path = local_path(path)
+        self.job = uuid.uuid4().hex[:12]
+
+    def write(self, iterator):
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        part, attempt = ctx.partitionId(), ctx.attemptNumber()
+        staging = os.path.join(self.path, "_temporary", self.job)
+        os.makedirs(staging, exist_ok=True)
+        temporary = os.path.join(staging, f"part-{part:05d}-{attempt}{SHARD_SUFFIX}")
+        n = 0
+        with open(temporary, "wb") as fh:
+            for row in iterator:
+                fh.write(frame(encode_example({f: row[f] for f in RECORD_FIELDS})))
+                n += 1
+        return ShardWritten(temporary, os.path.join(self.path, f"part-{part:05d}-{self.job}{SHARD_SUFFIX}"), n)
+
+    def commit(self, messages):
+        for m in messages:
+            os.replace(m.temporary, m.final)
+        open(os.path.join(self.path, "_SUCCESS"), "w").close()
+
+    def abort(self, messages):
+        for m in messages:
+            if m is not None and os.path.exists(m.temporary):
+                os.remove(m.temporary)
+
+
+@dataclass
+class ShardPartition(InputPartition):
+    file: str
+
+
+class TrainingRecordReader(DataSourceReader):
+    def __init__(self, path: str):
+        self.path = local_path(path)
+
+    def partitions(self):
+        files = sorted(f for f in os.listdir(self.path) if f.endswith(SHARD_SUFFIX))
+        return [ShardPartition(os.path.join(self.path, f)) for f in files]
+
+    def read(self, partition):
+        for ex in read_records(partition.file):
+            yield tuple(ex.get(f, []) for f in RECORD_FIELDS)
+
+
+class TrainingRecordSource(DataSource):
+    """``format("training_records")``: write shards of int64-list examples, or read them back."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "training_records"
+
+    def schema(self) -> str:
+        return RECORD_DDL
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
+        os.makedirs(local_path(self.options["path"]), exist_ok=True)
+        return TrainingRecordWriter(self.options["path"])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return TrainingRecordReader(self.options["path"])
+
+
+def register(spark) -> None:
+    spark.dataSource.register(TrainingRecordSource)

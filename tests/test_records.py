@@ -1,0 +1,43 @@
+import pytest
+
+from revlens.sources import records
+
+
+def test_crc32c_known_values():
+    assert records.crc32c(b"") == 0
+    assert records.crc32c(b"123456789") == 0xE3069283
+
+
+def test_example_round_trip(tmp_path):
+    values = {"input_ids": [0, 1, 50256, 2 ** 40], "input_mask": [1, 1, 0], "segment_ids": [], "label_ids": [-3]}
+    msg = records.encode_example(values)
+    assert records.decode_example(msg) == values
+    path = tmp_path / "x.tfrecord"
+    path.write_bytes(records.frame(msg) + records.frame(records.encode_example({"input_ids": [7]})))
+    got = list(records.read_records(str(path)))
+    assert got[0] == values and got[1] == {"input_ids": [7]}
+    # Deliberately corrupted bytes, made up for the test, must be detected.
+    bad = bytearray(path.read_bytes())
+    bad[20] ^= 0xFF
+    path.write_bytes(bytes(bad))
+    with pytest.raises(ValueError):
+        list(records.read_records(str(path)))
+
+
+def test_spark_write_read(spark, tmp_path):
+    records.register(spark)
+    rows = [([1, 2, 3], [1, 1, 0], [0, 0, 0], [2]), ([4], [1], [0], [0])]
+    df = spark.createDataFrame(rows, records.RECORD_DDL).repartition(2)
+    out = str(tmp_path / "rec")
+    df.write.format("training_records").mode("append").save(out)
+    back = spark.read.format("training_records").load(out)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_export_training_records(spark, sf0001, tmp_path):
+    from revlens.plans import feature_queries as fq
+    rows = fq.export_training_records(spark, sf0001, output_dir=str(tmp_path / "e")).collect()
+    assert rows
+    for r in rows:
+        assert len(r.input_ids) == len(r.input_mask) == len(r.segment_ids) == 128
+        assert r.input_mask[0] == 1 and len(r.label_ids) == 1 and r.label_ids[0] in (0, 1, 2)
