@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.operators.sampling import materialize
+
 ALL_METRICS = ("CI", "DPL", "KL", "JS", "LP", "TVD", "KS")
 
 
@@ -71,8 +73,9 @@ def bias_report(df: DataFrame, facet: str, positive: Column, facet_values: list
     """
     pos = F.coalesce(positive, F.lit(False))
     spark = df.sparkSession
-    counts = df.groupBy(F.col(facet).alias("_f")).agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.count_if(pos).alias("_p"))
+    # One row per facet value, computed once and shared by the totals and the report.
+    counts = materialize(df.groupBy(F.col(facet).alias("_f")).agg(F.count(F.lit(1)).alias("_n"),
+                                                                  F.count_if(pos).alias("_p")))
     totals = counts.agg(F.sum("_n"), F.sum("_p")).first()
     n_all, p_all = int(totals[0] or 0), int(totals[1] or 0)
     if facet_values is not None:

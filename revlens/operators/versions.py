@@ -34,7 +34,7 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str, version: str,
-                  buckets: int = 256) -> DataFrame:
+                  buckets: int = 64) -> DataFrame:
     """Merge ``incoming`` into the bucketed Parquet folder at ``path``; return the merged table.
 
     Merging the same rows again, or any older version, changes nothing.
