@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import in_year, review_month, review_year
+from revlens.functions.dates import in_year, review_month, review_year, strict_date
+from revlens.functions.flags import code, yes_no
 from revlens.functions.text import split_count
 from revlens.sources.tables import read_table
 
@@ -312,3 +313,88 @@ FROM product_reviews GROUP BY 1, 2 ORDER BY n_ratings DESC, year NULLS LAST, pro
 def preview_category(spark: SparkSession, data_dir: str, category: str = "Books", k: int = 10) -> DataFrame:
     """Up to ``k`` raw rows of one category; the equality filter reaches the Parquet scan."""
     return reviews(spark, data_dir).where(F.col("product_category") == category).limit(k)
+
+
+# Jobs below normalise the delivered flag and marketplace spellings first.
+
+_DUCK_YES_NO = ("CASE WHEN upper(trim({c})) IN ('Y', 'YES') THEN 'Y' "
+                "WHEN upper(trim({c})) IN ('N', 'NO') THEN 'N' END")
+
+
+def verified_rating_gap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 1-5 rating of verified against unverified purchases, per category.
+
+    Flags are normalised (y, Yes, ' Y' count as Y); lines with an unknown
+    flag or a rating outside 1-5 are left out. The gap is verified minus
+    unverified, null when either side has no lines.
+    """
+    df = reviews(spark, data_dir).where(F.col("star_rating").between(1, 5))
+    flag = yes_no("verified_purchase")
+    out = df.groupBy("product_category").agg(
+        F.count_if(flag == "Y").alias("n_verified"), F.count_if(flag == "N").alias("n_unverified"),
+        F.avg(F.when(flag == "Y", F.col("star_rating"))).alias("mean_verified"),
+        F.avg(F.when(flag == "N", F.col("star_rating"))).alias("mean_unverified"))
+    return out.withColumn("rating_gap", F.col("mean_verified") - F.col("mean_unverified")).orderBy(
+        "product_category")
+
+
+VERIFIED_RATING_GAP_BY_CATEGORY_SQL = f"""
+WITH r AS (
+  SELECT product_category, star_rating, {_DUCK_YES_NO.format(c='verified_purchase')} AS flag
+  FROM product_reviews WHERE star_rating BETWEEN 1 AND 5)
+SELECT product_category, count_if(flag = 'Y') AS n_verified, count_if(flag = 'N') AS n_unverified,
+       avg(CASE WHEN flag = 'Y' THEN star_rating END) AS mean_verified,
+       avg(CASE WHEN flag = 'N' THEN star_rating END) AS mean_unverified,
+       avg(CASE WHEN flag = 'Y' THEN star_rating END) - avg(CASE WHEN flag = 'N' THEN star_rating END) AS rating_gap
+FROM r GROUP BY product_category ORDER BY product_category
+"""
+
+
+def late_arrivals_by_marketplace(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """Lines landing more than ``late_days`` after their review date, per normalised marketplace.
+
+    Lines without a parsable review date are counted as ``n_undated`` and
+    are not judged late or on time.
+    """
+    day = strict_date("review_date")
+    delay = F.datediff(F.to_date("landed_at"), day)
+    df = reviews(spark, data_dir).select(code("marketplace").alias("marketplace"), delay.alias("_delay"))
+    out = df.groupBy("marketplace").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("_delay").isNull()).alias("n_undated"),
+        F.count_if(F.col("_delay") > late_days).alias("n_late"), F.max("_delay").alias("max_delay_days"))
+    return out.withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_lines") - F.col("n_undated"))) \
+        .orderBy(F.asc_nulls_last("marketplace"))
+
+
+LATE_ARRIVALS_BY_MARKETPLACE_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN upper(trim(marketplace)) <> '' THEN upper(trim(marketplace)) END AS marketplace,
+         date_diff('day', {_DUCK_DATE}, CAST(landed_at AS DATE)) AS d
+  FROM product_reviews)
+SELECT marketplace, count(*) AS n_lines, count_if(d IS NULL) AS n_undated, count_if(d > 30) AS n_late,
+       CAST(max(d) AS INTEGER) AS max_delay_days,
+       CASE WHEN count(*) - count_if(d IS NULL) > 0
+            THEN count_if(d > 30) / (count(*) - count_if(d IS NULL)) END AS late_share
+FROM r GROUP BY marketplace ORDER BY marketplace NULLS LAST
+"""
+
+
+def helpful_vote_ratio_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all votes that were helpful, per 1-5 star rating, over lines with both counts."""
+    df = (reviews(spark, data_dir).where(F.col("star_rating").between(1, 5)
+                                         & F.col("helpful_votes").isNotNull() & F.col("total_votes").isNotNull()))
+    out = df.groupBy("star_rating").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                        F.sum("helpful_votes").alias("helpful_votes"),
+                                        F.sum("total_votes").alias("total_votes"))
+    return out.withColumn("helpful_ratio", F.try_divide(F.col("helpful_votes"), F.col("total_votes"))) \
+        .orderBy("star_rating")
+
+
+HELPFUL_VOTE_RATIO_BY_RATING_SQL = """
+SELECT star_rating, count(*) AS n_reviews, CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes,
+       CAST(sum(total_votes) AS BIGINT) AS total_votes,
+       CASE WHEN sum(total_votes) <> 0 THEN sum(helpful_votes) / sum(total_votes) END AS helpful_ratio
+FROM product_reviews
+WHERE star_rating BETWEEN 1 AND 5 AND helpful_votes IS NOT NULL AND total_votes IS NOT NULL
+GROUP BY star_rating ORDER BY star_rating
+"""

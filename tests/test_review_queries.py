@@ -22,6 +22,9 @@ CASES = [
     (rq.list_categories, rq.LIST_CATEGORIES_SQL),
     (rq.customers_per_category, rq.CUSTOMERS_PER_CATEGORY_SQL),
     (rq.ratings_per_category_year, rq.RATINGS_PER_CATEGORY_YEAR_SQL),
+    (rq.verified_rating_gap_by_category, rq.VERIFIED_RATING_GAP_BY_CATEGORY_SQL),
+    (rq.late_arrivals_by_marketplace, rq.LATE_ARRIVALS_BY_MARKETPLACE_SQL),
+    (rq.helpful_vote_ratio_by_rating, rq.HELPFUL_VOTE_RATIO_BY_RATING_SQL),
 ]
 
 
@@ -73,3 +76,10 @@ def test_word_count_edges(spark):
     from revlens.functions.text import split_count
     df = spark.createDataFrame([("",), (" a  b ",), (None,), ("a\tb",)], "t string")
     assert [r[0] for r in df.select(split_count("t")).collect()] == [1, 5, None, 1]
+
+
+def test_flag_normalisation(spark):
+    from revlens.functions.flags import code, yes_no
+    df = spark.createDataFrame([("y",), (" Yes",), ("N",), ("no ",), ("",), (None,), ("maybe",)], "f string")
+    assert [r[0] for r in df.select(yes_no("f")).collect()] == ["Y", "Y", "N", "N", None, None, None]
+    assert [r[0] for r in df.select(code("f")).collect()] == ["Y", "YES", "N", "NO", None, None, "MAYBE"]
