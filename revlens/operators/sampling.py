@@ -84,7 +84,8 @@ def apply_rank(hashed: DataFrame, offsets: DataFrame, strata: list[str], keys: l
     With ``max_rank`` whole buckets that start past it are dropped before
     any sorting, so only rows that can be kept are ranked.
     """
-    joined = hashed.join(broadcast_if_small(offsets), on=[*strata, BUCKET], how="inner")
+    joined = (hashed.join(broadcast_if_small(offsets), on=[*strata, BUCKET], how="inner")
+              .select(*hashed.columns, "_offset", STRATUM_SIZE))
     if max_rank is not None:
         joined = joined.where(F.col("_offset") < F.lit(int(max_rank)))
     order = Window.partitionBy(*strata, BUCKET).orderBy(HASH, *keys)
