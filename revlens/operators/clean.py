@@ -44,6 +44,29 @@ def filter_group_size(df: DataFrame, keys: list[str], above: int = 10) -> DataFr
     return df.join(big, on=keys, how="left_semi").select(*df.columns)
 
 
+def tag_rows(df: DataFrame, **constants) -> DataFrame:
+    """Add constant columns, such as an ingest time or a split name."""
+    return df.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
+def stringify(df: DataFrame) -> DataFrame:
+    """Cast text, list and struct columns to text (lists print as ``[1, 2]``); leave numbers alone."""
+    cols = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        ref = F.col(f"`{f.name}`")
+        cols.append(ref.cast("string").alias(f.name) if kind in ("string", "array", "struct", "map") else ref)
+    return df.select(*cols)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Append frames by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def clean_reviews(raw: DataFrame, renames: dict[str, str] | None = None,
                   min_group_rows: int = 10) -> DataFrame:
     """Raw apparel reviews to the sentiment table.

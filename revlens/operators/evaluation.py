@@ -114,3 +114,8 @@ def accuracy_report(accuracy: Column) -> Column:
 def accuracy_gate(accuracy: Column, minimum: float) -> Column:
     """Passes when accuracy >= minimum; a null accuracy fails."""
     return F.coalesce(accuracy >= F.lit(float(minimum)), F.lit(False))
+
+
+def report_accuracy(report: Column) -> Column:
+    """The accuracy value read back from an evaluation report's JSON text."""
+    return F.get_json_object(report, "$.metrics.accuracy.value").cast("double")

@@ -18,7 +18,7 @@ from revlens.session import run_dir
 from revlens.sources.catalog import create_database, register_table
 from revlens.sources.schemas import SENTIMENT_SCHEMA
 from revlens.sources.tables import read_table
-from revlens.sources.text_files import write_delimited
+from revlens.sources.text_files import NULL_MARKER, write_delimited
 
 DATABASE = "review_analytics"
 
@@ -58,7 +58,8 @@ def clean_clothing_reviews(spark: SparkSession, data_dir: str, table: str = "clo
     create_database(spark, DATABASE)
     name = f"{DATABASE}.{table}"
     register_table(spark, name, out, SENTIMENT_SCHEMA, source="csv", mode="overwrite",
-                   options={"header": "true", "multiLine": "true", "escape": '"', "quote": '"'})
+                   options={"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+                            "nullValue": NULL_MARKER.replace("\\", "\\\\")})
     return spark.table(name)
 
 

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options that make Spark's CSV writer and reader exact inverses of each other.
+# Null marker of written delimited text, so that a null and an empty text stay apart.
+NULL_MARKER = "\\N"
+
+# Options that make Spark's CSV writer and reader exact inverses of each other
+# (only a text that is literally the null marker would read back as null).
 _CSV_ROUND_TRIP = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARKER,
 }
 
 
@@ -47,7 +52,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     """
     reader = spark.read.option("header", "true").option("multiLine", "true")
     for key, value in _CSV_ROUND_TRIP.items():
-        reader = reader.option(key, value)
+        if key != "nullValue":
+            reader = reader.option(key, value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     if index_col is not None and "_c0" in df.columns:
@@ -114,3 +120,9 @@ def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexist
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
+
+
+def write_splits(df: DataFrame, root: str, column: str = "split_type", sep: str = "\t",
+                 header: bool = True) -> None:
+    """Write one folder per split value (``<column>=<value>``) in a single parallel pass."""
+    write_delimited(df, root, sep=sep, header=header, partition_by=[column])
