@@ -105,9 +105,9 @@ def export_training_records(spark: SparkSession, data_dir: str, seed: int = 42,
                             output_dir: str | None = None) -> DataFrame:
     """Write each prepared review's ids, mask, segment ids and label as sharded record files per split.
 
-    The prepared rows are materialized once; each split is then written by
-    many tasks in parallel, one shard each. Returns the records read back,
-    with their split.
+    The prepared rows are materialized once and written in one parallel
+    pass: every task writes one shard per split it holds. Returns the
+    records read back, with their split.
     """
     from revlens.operators.sampling import materialize
     from revlens.sources.records import register
@@ -119,11 +119,9 @@ def export_training_records(spark: SparkSession, data_dir: str, seed: int = 42,
         F.col("input_mask").cast(as_long).alias("input_mask"),
         F.col("segment_ids").cast(as_long).alias("segment_ids"),
         F.array(F.col("label_id").cast("bigint")).alias("label_ids")))
+    records.write.format("training_records").option("splitColumn", "split_type").mode("append").save(root)
     result = None
     for split in SPLIT_FRACTIONS:
-        path = f"{root}/{split}"
-        (records.where(F.col("split_type") == split).drop("split_type")
-         .write.format("training_records").mode("append").save(path))
-        back = spark.read.format("training_records").load(path).withColumn("split_type", F.lit(split))
+        back = spark.read.format("training_records").load(f"{root}/{split}").withColumn("split_type", F.lit(split))
         result = back if result is None else result.unionByName(back)
     return result

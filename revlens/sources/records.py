@@ -145,14 +145,15 @@ def read_records(path: str):
 
 @dataclass
 class ShardWritten(WriterCommitMessage):
-    temporary: str
-    final: str
-    records: int
+    shards: list[tuple[str, str, int]]
 
 
 class TrainingRecordWriter(DataSourceWriter):
-    def __init__(self, path: str):
+    """One shard per task (per value of ``split_column`` when given), published on commit."""
+
+    def __init__(self, path: str, split_column: str | None = None):
         self.path = local_path(path)
+        self.split_column = split_column
         self.job = uuid.uuid4().hex[:12]
 
     def write(self, iterator):
@@ -161,23 +162,38 @@ class TrainingRecordWriter(DataSourceWriter):
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
         staging = os.path.join(self.path, "_temporary", self.job)
         os.makedirs(staging, exist_ok=True)
-        temporary = os.path.join(staging, f"part-{part:05d}-{attempt}{SHARD_SUFFIX}")
-        n = 0
-        with open(temporary, "wb") as fh:
+        handles, counts = {}, {}
+        try:
             for row in iterator:
-                fh.write(frame(encode_example({f: row[f] for f in RECORD_FIELDS})))
-                n += 1
-        return ShardWritten(temporary, os.path.join(self.path, f"part-{part:05d}-{self.job}{SHARD_SUFFIX}"), n)
+                split = str(row[self.split_column]) if self.split_column else ""
+                if split not in handles:
+                    name = f"{split + '-' if split else ''}part-{part:05d}-{attempt}{SHARD_SUFFIX}"
+                    handles[split] = open(os.path.join(staging, name), "wb")
+                    counts[split] = 0
+                handles[split].write(frame(encode_example({f: row[f] for f in RECORD_FIELDS})))
+                counts[split] += 1
+        finally:
+            for fh in handles.values():
+                fh.close()
+        shards = []
+        for split, fh in handles.items():
+            final_dir = os.path.join(self.path, split) if split else self.path
+            shards.append((fh.name, os.path.join(final_dir, f"part-{part:05d}-{self.job}{SHARD_SUFFIX}"),
+                           counts[split]))
+        return ShardWritten(shards)
 
     def commit(self, messages):
         for m in messages:
-            os.replace(m.temporary, m.final)
+            for temporary, final, _ in m.shards:
+                os.makedirs(os.path.dirname(final), exist_ok=True)
+                os.replace(temporary, final)
         open(os.path.join(self.path, "_SUCCESS"), "w").close()
 
     def abort(self, messages):
         for m in messages:
-            if m is not None and os.path.exists(m.temporary):
-                os.remove(m.temporary)
+            for temporary, _, _ in (m.shards if m is not None else []):
+                if os.path.exists(temporary):
+                    os.remove(temporary)
 
 
 @dataclass
@@ -190,16 +206,24 @@ class TrainingRecordReader(DataSourceReader):
         self.path = local_path(path)
 
     def partitions(self):
+        if not os.path.isdir(self.path):
+            return []
         files = sorted(f for f in os.listdir(self.path) if f.endswith(SHARD_SUFFIX))
         return [ShardPartition(os.path.join(self.path, f)) for f in files]
 
     def read(self, partition):
+        if partition is None:
+            return
         for ex in read_records(partition.file):
             yield tuple(ex.get(f, []) for f in RECORD_FIELDS)
 
 
 class TrainingRecordSource(DataSource):
-    """``format("training_records")``: write shards of int64-list examples, or read them back."""
+    """``format("training_records")``: write shards of int64-list examples, or read them back.
+
+    With the write option ``splitColumn`` each value of that column gets its
+    own sub-folder, all written by the same tasks in one pass.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -210,7 +234,7 @@ class TrainingRecordSource(DataSource):
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
         os.makedirs(local_path(self.options["path"]), exist_ok=True)
-        return TrainingRecordWriter(self.options["path"])
+        return TrainingRecordWriter(self.options["path"], self.options.get("splitColumn"))
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return TrainingRecordReader(self.options["path"])
