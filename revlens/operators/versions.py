@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
+from revlens.sources.tables import rebalanced
 
 BUCKET = "key_bucket"
 
@@ -56,7 +57,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        rebalanced(merged, BUCKET, partitions=buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path).select(*cols)

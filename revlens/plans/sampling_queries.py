@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revlens.functions.labels import is_known_rating, to_sentiment
 from revlens.operators import sampling
 from revlens.session import run_dir
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, rebalanced
 
 SPLIT_FRACTIONS = {"train": 0.90, "validation": 0.05, "test": 0.05}
 CLOTHING_COLUMNS = ["row_index", "clothing_id", "age", "title", "review_text", "rating", "recommended_ind",
@@ -71,6 +71,6 @@ def prepare_review_splits(spark: SparkSession, data_dir: str, seed: int = 42,
     keys = reviews.columns
     split = sampling.balance_and_split(reviews, ["star_rating"], keys, SPLIT_FRACTIONS, seed)
     out = output_dir or run_dir(spark, "review_splits")
-    (split.select("review_id", "landed_at", "star_rating", "review_body", "split_type")
+    (rebalanced(split.select("review_id", "landed_at", "star_rating", "review_body", "split_type"), "split_type")
      .write.partitionBy("split_type").parquet(out))
     return spark.read.parquet(out).select("review_id", "landed_at", "star_rating", "review_body", "split_type")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from revlens.sources.tables import rebalanced
+
 
 def create_database(spark: SparkSession, name: str, exist_ok: bool = True) -> list[str]:
     """Create a namespace (if absent, with ``exist_ok``) and list all namespaces."""
@@ -70,12 +72,13 @@ def convert_to_parquet(spark: SparkSession, df: DataFrame, name: str, location:
                        partition_by: list[str]) -> DataFrame:
     """Create a partitioned Parquet table from ``df`` unless ``name`` already exists.
 
-    An existing table is left unchanged (the conversion runs once). After the
-    write the partition folders are registered in the catalog.
+    An existing table is left unchanged (the conversion runs once). Rows are
+    rebalanced by the partition columns so each task writes to few folders;
+    after the write the partition folders are registered in the catalog.
     """
     if table_exists(spark, name):
         return spark.table(name)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    rebalanced(df, *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
               f"LOCATION '{location}'")

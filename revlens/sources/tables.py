@@ -23,3 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def rebalanced(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
+    """Cluster rows by ``cols`` before a partitioned or bucketed write.
+
+    The rebalance hint lets adaptive execution merge small partitions and
+    split skewed ones, so each task writes few files per output folder and
+    a value holding a large share of the rows is still written by many
+    tasks. With ``partitions`` equal to a table's bucket count, shuffle
+    partition and bucket coincide (both hash the same columns the same way).
+    """
+    args = ([partitions] if partitions else []) + list(cols)
+    return df.hint("rebalance", *args)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.sources.tables import rebalanced
+
 # Null marker of written delimited text, so that a null and an empty text stay apart.
 NULL_MARKER = "\\N"
 
@@ -91,10 +93,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
                     mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write CSV or TSV without an index column, keeping text exactly.
 
-    Each task writes its own part file, so the write is parallel; array
+    Each task writes its own part file, so the write is parallel; with
+    ``partition_by`` rows are rebalanced by those columns first. Array
     columns become JSON text.
     """
-    writer = _json_arrays(df).write.mode(mode).option("sep", sep).option("header", str(header).lower())
+    out = rebalanced(df, *partition_by) if partition_by else df
+    writer = _json_arrays(out).write.mode(mode).option("sep", sep).option("header", str(header).lower())
     for key, value in _CSV_ROUND_TRIP.items():
         writer = writer.option(key, value)
     if partition_by:

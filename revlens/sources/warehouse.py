@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.sources.tables import rebalanced
+
 # Parquet codecs Spark can write without extra native libraries.
 PARQUET_CODECS = ("uncompressed", "snappy", "gzip", "lz4_raw", "zstd")
 
@@ -24,12 +26,13 @@ def write_clustered(df: DataFrame, name: str, location: str, bounds: dict[str, i
     """Store rows that fit their column bounds as a bucketed, sorted, compressed table.
 
     Rows with any value longer than its bound are written, with the failing
-    column, to the reject table. No shuffle is added before the bucketed
-    write: each task writes its own file per bucket, so a very frequent
-    distribution key does not land in one task.
+    column, to the reject table. Rows are rebalanced by the distribution key
+    into as many shuffle partitions as buckets, so a task writes one file per
+    bucket it holds; adaptive execution splits a bucket that a very frequent
+    key makes too large.
     """
     failing = first_overflow(bounds)
-    stored = df.where(failing.isNull())
+    stored = rebalanced(df.where(failing.isNull()), dist_key, partitions=buckets)
     (stored.write.mode("errorifexists").format("parquet").option("compression", codec)
      .option("path", location).bucketBy(buckets, dist_key).sortBy(sort_key).saveAsTable(name))
     if reject_name is not None:
@@ -40,8 +43,13 @@ def write_clustered(df: DataFrame, name: str, location: str, bounds: dict[str, i
 
 
 def unload_parquet(df: DataFrame, path: str, partition_by: list[str], codec: str = "snappy") -> None:
-    """Export a query result as partitioned Parquet; every task writes its own files in parallel."""
-    df.write.mode("errorifexists").option("compression", codec).partitionBy(*partition_by).parquet(path)
+    """Export a query result as partitioned Parquet, written in parallel.
+
+    Rows are rebalanced by the partition columns first, so each task writes
+    to few folders and a very large partition value is still split over tasks.
+    """
+    (rebalanced(df, *partition_by).write.mode("errorifexists").option("compression", codec)
+     .partitionBy(*partition_by).parquet(path))
 
 
 def _footer_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
