@@ -37,17 +37,20 @@ FEATURE_SCHEMA = T.StructType([
 
 def encoded_reviews(spark: SparkSession, data_dir: str, seed: int = 42,
                     max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
-    """Balanced, split apparel reviews with their subword ids, mask and segment ids (arrays).
+    """Balanced, split apparel reviews with their subword ids, mask and segment ids (arrays)."""
+    return encode_text(balanced_reviews(spark, data_dir, seed), "review_text", max_len)
 
-    A rating outside 1-5 on a complete row stops the job rather than being
-    silently dropped.
+
+def balanced_reviews(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Complete apparel reviews with sentiment, class id and dense review id, balanced and split 90/5/5.
+
+    A rating outside 1-5 on a complete row stops the job.
     """
     raw = read_table(spark, data_dir, "clothing_reviews").na.drop("any")
     labelled = raw.select("row_index", "review_text", to_sentiment("rating").alias("sentiment"))
     labelled = labelled.withColumn("label_id", sentiment_to_class_id("sentiment", strict=True))
     ids = sampling.dense_ids(labelled, "row_index", "review_id")
-    split = sampling.balance_and_split(ids, ["sentiment"], ["review_id"], SPLIT_FRACTIONS, seed)
-    return encode_text(split, "review_text", max_len)
+    return sampling.balance_and_split(ids, ["sentiment"], ["review_id"], SPLIT_FRACTIONS, seed)
 
 
 def prepared_reviews(spark: SparkSession, data_dir: str, run_time: str, seed: int = 42,
