@@ -126,7 +126,8 @@ def _cut_points(fractions: dict[str, float]) -> list[tuple[str, Fraction]]:
 def split_label(rank: Column, n: Column, fractions: dict[str, float]) -> Column:
     """Name of the split holding ``rank`` (1-based) among ``n`` rows.
 
-    Split i ends at floor(n * cumulative fraction), computed in integers.
+    Split i ends at floor(n * cumulative fraction). The fractions are exact
+    rationals, so the cut is exact for any row count below 2**46.
     """
     cuts = _cut_points(fractions)
     expr = None
