@@ -1,8 +1,5 @@
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from revlens.plans import model_queries as mq
 
 from .conftest import duck_rows
