@@ -62,7 +62,7 @@ UNION ALL SELECT f, 'KS', greatest(abs(qa - qd), abs((1 - qa) - (1 - qd))) FROM
 """
 
 
-_SENTIMENT_COUNTS = ("SELECT product_category AS f, count(*) AS n, count_if(sentiment = 1) AS p "
+_SENTIMENT_COUNTS = ("SELECT product_category AS f, count(*) AS n, count(*) FILTER (WHERE sentiment = 1) AS p "
                      "FROM sentiment_table GROUP BY 1")
 
 BIAS_REPORT_SENTIMENT_CATEGORY_SQL = (SENTIMENT_TABLE_CTE + _duck_metrics(_SENTIMENT_COUNTS)
@@ -70,19 +70,19 @@ BIAS_REPORT_SENTIMENT_CATEGORY_SQL = (SENTIMENT_TABLE_CTE + _duck_metrics(_SENTI
 
 BIAS_REPORT_STAR_RATING_SQL = (
     "WITH rated AS (SELECT * FROM product_reviews WHERE star_rating IS NOT NULL)"
-    + _duck_metrics("SELECT product_category AS f, count(*) AS n, count_if(star_rating IN (4, 5)) AS p "
+    + _duck_metrics("SELECT product_category AS f, count(*) AS n, count(*) FILTER (WHERE star_rating IN (4, 5)) AS p "
                     "FROM rated GROUP BY 1")
     + """
 SELECT * FROM metrics WHERE facet_value = 'Gift_Card'
 UNION ALL
 SELECT 'Gift_Card', 'CDDL', sum(n_g * dd) / (SELECT count(*) FROM rated) FROM (
   SELECT count(*) AS n_g,
-         CASE WHEN count_if(star_rating NOT IN (4, 5)) > 0
-              THEN count_if(product_category = 'Gift_Card' AND star_rating NOT IN (4, 5))
-                   / count_if(star_rating NOT IN (4, 5)) ELSE 0 END
-       - CASE WHEN count_if(star_rating IN (4, 5)) > 0
-              THEN count_if(product_category = 'Gift_Card' AND star_rating IN (4, 5))
-                   / count_if(star_rating IN (4, 5)) ELSE 0 END AS dd
+         CASE WHEN count(*) FILTER (WHERE star_rating NOT IN (4, 5)) > 0
+              THEN count(*) FILTER (WHERE product_category = 'Gift_Card' AND star_rating NOT IN (4, 5))
+                   / count(*) FILTER (WHERE star_rating NOT IN (4, 5)) ELSE 0 END
+       - CASE WHEN count(*) FILTER (WHERE star_rating IN (4, 5)) > 0
+              THEN count(*) FILTER (WHERE product_category = 'Gift_Card' AND star_rating IN (4, 5))
+                   / count(*) FILTER (WHERE star_rating IN (4, 5)) ELSE 0 END AS dd
   FROM rated GROUP BY marketplace)
 """)
 
@@ -94,7 +94,7 @@ BIAS_BEFORE_AFTER_BALANCING_SQL = (
 , cells AS (SELECT product_category, sentiment, count(*) AS n FROM sentiment_table GROUP BY 1, 2),
 smallest AS (SELECT min(n) AS m FROM cells)"""
     + _duck_metrics(_SENTIMENT_COUNTS, "before_m")
-    + _duck_metrics("SELECT product_category AS f, count(*) * m AS n, count_if(sentiment = 1) * m AS p "
+    + _duck_metrics("SELECT product_category AS f, count(*) * m AS n, count(*) FILTER (WHERE sentiment = 1) * m AS p "
                     "FROM cells, smallest GROUP BY product_category, m", "after_m")
     + """
 SELECT 'before' AS stage, * FROM before_m

@@ -52,7 +52,7 @@ def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCURACY_BY_MODEL_SQL = f"""
-SELECT model_version, split_type, count_if({_DUCK_VALID}) AS n_scored,
+SELECT model_version, split_type, count(*) FILTER (WHERE {_DUCK_VALID}) AS n_scored,
        avg(CASE WHEN {_DUCK_VALID} THEN CAST({_DUCK_ARGMAX} = label_id AS DOUBLE) END) AS accuracy
 FROM model_logits GROUP BY model_version, split_type
 """
@@ -131,7 +131,7 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CROSS_ENTROPY_LOSS_SQL = f"""
-SELECT model_version, split_type, count_if({_DUCK_VALID}) AS n_scored,
+SELECT model_version, split_type, count(*) FILTER (WHERE {_DUCK_VALID}) AS n_scored,
        avg(CASE WHEN {_DUCK_VALID} THEN {_DUCK_LSE} - logits[label_id + 1] END) AS loss
 FROM model_logits GROUP BY model_version, split_type
 """

@@ -67,7 +67,7 @@ WITH m AS (
   SELECT count(*)::DOUBLE AS n, min(star_rating)::DOUBLE AS lo, max(star_rating)::DOUBLE AS hi,
          CASE WHEN count(*) > 0 THEN count(review_id) / count(*) END AS c_id,
          CASE WHEN count(*) > 0 THEN count(marketplace) / count(*) END AS c_mp,
-         CASE WHEN count(*) > 0 THEN count_if(marketplace IS NULL OR marketplace IN ('US','UK','DE','JP','FR'))
+         CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE marketplace IS NULL OR marketplace IN ('US','UK','DE','JP','FR'))
               / count(*) END AS mp_in
   FROM product_reviews),
 c AS (

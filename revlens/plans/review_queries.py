@@ -342,7 +342,7 @@ VERIFIED_RATING_GAP_BY_CATEGORY_SQL = f"""
 WITH r AS (
   SELECT product_category, star_rating, {_DUCK_YES_NO.format(c='verified_purchase')} AS flag
   FROM product_reviews WHERE star_rating BETWEEN 1 AND 5)
-SELECT product_category, count_if(flag = 'Y') AS n_verified, count_if(flag = 'N') AS n_unverified,
+SELECT product_category, count(*) FILTER (WHERE flag = 'Y') AS n_verified, count(*) FILTER (WHERE flag = 'N') AS n_unverified,
        avg(CASE WHEN flag = 'Y' THEN star_rating END) AS mean_verified,
        avg(CASE WHEN flag = 'N' THEN star_rating END) AS mean_unverified,
        avg(CASE WHEN flag = 'Y' THEN star_rating END) - avg(CASE WHEN flag = 'N' THEN star_rating END) AS rating_gap
@@ -371,10 +371,10 @@ WITH r AS (
   SELECT CASE WHEN upper(trim(marketplace)) <> '' THEN upper(trim(marketplace)) END AS marketplace,
          date_diff('day', {_DUCK_DATE}, CAST(landed_at AS DATE)) AS d
   FROM product_reviews)
-SELECT marketplace, count(*) AS n_lines, count_if(d IS NULL) AS n_undated, count_if(d > 30) AS n_late,
+SELECT marketplace, count(*) AS n_lines, count(*) FILTER (WHERE d IS NULL) AS n_undated, count(*) FILTER (WHERE d > 30) AS n_late,
        CAST(max(d) AS INTEGER) AS max_delay_days,
-       CASE WHEN count(*) - count_if(d IS NULL) > 0
-            THEN count_if(d > 30) / (count(*) - count_if(d IS NULL)) END AS late_share
+       CASE WHEN count(*) - count(*) FILTER (WHERE d IS NULL) > 0
+            THEN count(*) FILTER (WHERE d > 30) / (count(*) - count(*) FILTER (WHERE d IS NULL)) END AS late_share
 FROM r GROUP BY marketplace ORDER BY marketplace NULLS LAST
 """
 
@@ -398,3 +398,43 @@ FROM product_reviews
 WHERE star_rating BETWEEN 1 AND 5 AND helpful_votes IS NOT NULL AND total_votes IS NOT NULL
 GROUP BY star_rating ORDER BY star_rating
 """
+
+
+def vine_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews written in the Vine programme per category, over lines with a known flag."""
+    flag = yes_no("vine")
+    out = reviews(spark, data_dir).groupBy("product_category").agg(
+        F.count_if(flag == "Y").alias("n_vine"), F.count_if(flag == "N").alias("n_other"),
+        F.count_if(flag.isNull()).alias("n_unknown"))
+    share = F.try_divide(F.col("n_vine"), F.col("n_vine") + F.col("n_other"))
+    return out.withColumn("vine_share", share).orderBy(F.desc_nulls_last("vine_share"), "product_category")
+
+
+VINE_SHARE_BY_CATEGORY_SQL = f"""
+WITH r AS (SELECT product_category, {_DUCK_YES_NO.format(c='vine')} AS flag FROM product_reviews)
+SELECT product_category, count(*) FILTER (WHERE flag = 'Y') AS n_vine, count(*) FILTER (WHERE flag = 'N') AS n_other,
+       count(*) FILTER (WHERE flag IS NULL) AS n_unknown,
+       CASE WHEN count(*) FILTER (WHERE flag IS NOT NULL) > 0 THEN count(*) FILTER (WHERE flag = 'Y') / count(*) FILTER (WHERE flag IS NOT NULL) END
+         AS vine_share
+FROM r GROUP BY product_category ORDER BY vine_share DESC NULLS LAST, product_category
+"""
+
+
+def top_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most review lines, with distinct reviews and mean 1-5 rating.
+
+    Counting is partial per task before the shuffle, so a best-seller that
+    holds a large share of all lines does not overload one task.
+    """
+    rated = F.when(F.col("star_rating").between(1, 5), F.col("star_rating"))
+    out = reviews(spark, data_dir).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("review_id").alias("n_reviews"),
+        F.avg(rated).alias("avg_rating"))
+    return out.orderBy(F.desc("n_lines"), "product_id").limit(k)
+
+
+TOP_REVIEWED_PRODUCTS_SQL = """
+SELECT product_id, count(*) AS n_lines, count(DISTINCT review_id) AS n_reviews,
+       avg(CASE WHEN star_rating BETWEEN 1 AND 5 THEN star_rating END) AS avg_rating
+FROM product_reviews GROUP BY product_id ORDER BY n_lines DESC, product_id LIMIT 10
+"""

@@ -139,9 +139,9 @@ def sentiment_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 SENTIMENT_SHARE_BY_CATEGORY_SQL = SENTIMENT_TABLE_CTE + """
 SELECT product_category,
-       100.0 * count_if(sentiment = 1) / count(sentiment) AS pct_positive,
-       100.0 * count_if(sentiment = 0) / count(sentiment) AS pct_neutral,
-       100.0 * count_if(sentiment = -1) / count(sentiment) AS pct_negative
+       100.0 * count(*) FILTER (WHERE sentiment = 1) / count(sentiment) AS pct_positive,
+       100.0 * count(*) FILTER (WHERE sentiment = 0) / count(sentiment) AS pct_neutral,
+       100.0 * count(*) FILTER (WHERE sentiment = -1) / count(sentiment) AS pct_negative
 FROM sentiment_table GROUP BY product_category HAVING count(sentiment) > 0
 """
 

@@ -25,6 +25,8 @@ CASES = [
     (rq.verified_rating_gap_by_category, rq.VERIFIED_RATING_GAP_BY_CATEGORY_SQL),
     (rq.late_arrivals_by_marketplace, rq.LATE_ARRIVALS_BY_MARKETPLACE_SQL),
     (rq.helpful_vote_ratio_by_rating, rq.HELPFUL_VOTE_RATIO_BY_RATING_SQL),
+    (rq.vine_share_by_category, rq.VINE_SHARE_BY_CATEGORY_SQL),
+    (rq.top_reviewed_products, rq.TOP_REVIEWED_PRODUCTS_SQL),
 ]
 
 
