@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import quality as dq
-from revlens.session import shared_dir
+from revlens.session import output_root
 from revlens.sources.tables import read_table
 
 # Marketplaces a review line may come from.
@@ -39,7 +39,7 @@ def review_quality_metrics(spark: SparkSession, data_dir: str, history_dir: str
     Returns the metrics just stored, read back from the history.
     """
     key = int(time.time() * 1000) if result_key_ms is None else int(result_key_ms)
-    path = history_dir or f"{shared_dir(spark)}/revlens/metric_history"
+    path = history_dir or f"{output_root(spark)}/metric_history"
     metrics = dq.analyze(read_table(spark, data_dir, "product_reviews"), review_metrics())
     day = time.strftime("%Y-%m-%d", time.gmtime(key / 1000))
     dq.save_metrics(metrics, path, key, day)

@@ -52,9 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Session setting naming where jobs put the tables and files they produce.
+OUTPUT_DIR_CONF = "revlens.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their products: ``revlens.output.dir`` if set, else the shared folder."""
+    path = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return path.rstrip("/") if path else f"{shared_dir(spark)}/revlens"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared folder."""
-    return f"{shared_dir(spark)}/revlens/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the output root."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def local_path(path: str) -> str:

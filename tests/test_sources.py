@@ -98,3 +98,14 @@ def test_small_helpers(spark):
     from revlens.operators.evaluation import accuracy_report, report_accuracy
     r = spark.createDataFrame([(0.5,), (None,)], "a double").select(report_accuracy(accuracy_report(F.col("a"))))
     assert [x[0] for x in r.collect()] == [0.5, None]
+
+
+def test_output_root_setting(spark, tmp_path):
+    from revlens.session import OUTPUT_DIR_CONF, output_root, run_dir
+    spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path / "out"))
+    try:
+        assert output_root(spark) == str(tmp_path / "out")
+        assert run_dir(spark, "job").startswith(str(tmp_path / "out") + "/job/")
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+    assert output_root(spark).endswith("/revlens")
