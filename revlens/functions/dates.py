@@ -47,5 +47,10 @@ def in_year(text, year: int | None) -> Column:
 
 
 def iso_second(ts) -> Column:
-    """ISO-8601 text to the second, in UTC, e.g. ``2017-01-02T03:04:05Z``."""
-    return F.date_format(_col(ts), ISO_SECOND_FORMAT)
+    """ISO-8601 text to the second, in UTC whatever the session time zone, e.g. ``2017-01-02T03:04:05Z``."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _col(ts)), ISO_SECOND_FORMAT)
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

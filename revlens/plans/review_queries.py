@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import in_year, review_month, review_year, strict_date
+from revlens.functions.dates import in_year, review_month, review_year, strict_date, utc_day
 from revlens.functions.flags import code, yes_no
 from revlens.functions.text import split_count
 from revlens.sources.tables import read_table
@@ -357,7 +357,7 @@ def late_arrivals_by_marketplace(spark: SparkSession, data_dir: str, late_days:
     are not judged late or on time.
     """
     day = strict_date("review_date")
-    delay = F.datediff(F.to_date("landed_at"), day)
+    delay = F.datediff(utc_day("landed_at"), day)
     df = reviews(spark, data_dir).select(code("marketplace").alias("marketplace"), delay.alias("_delay"))
     out = df.groupBy("marketplace").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("_delay").isNull()).alias("n_undated"),

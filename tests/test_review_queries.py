@@ -85,3 +85,18 @@ def test_flag_normalisation(spark):
     df = spark.createDataFrame([("y",), (" Yes",), ("N",), ("no ",), ("",), (None,), ("maybe",)], "f string")
     assert [r[0] for r in df.select(yes_no("f")).collect()] == ["Y", "Y", "N", "N", None, None, None]
     assert [r[0] for r in df.select(code("f")).collect()] == ["Y", "YES", "N", "NO", None, None, "MAYBE"]
+
+
+def test_utc_helpers_ignore_session_zone(spark):
+    import datetime
+    from revlens.functions.dates import iso_second, utc_day
+    ts = datetime.datetime(2017, 1, 2, 23, 30, 5, tzinfo=datetime.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(iso_second("t").alias("s"), utc_day("t").alias("d")).first()
+            assert row.s == "2017-01-02T23:30:05Z" and str(row.d) == "2017-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
