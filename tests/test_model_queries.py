@@ -88,3 +88,10 @@ def test_train_and_gate(spark, sf001, tmp_path):
     assert row.passed == (row.accuracy >= 0.33)
     import os
     assert os.path.exists(str(tmp_path / "g" / "model")) == row.passed
+
+
+def test_standard_split_matches_split_job(spark, sf001):
+    from revlens.plans import sampling_queries as smq
+    split = {r.row_index: r.split_type for r in smq.stratified_split(spark, sf001).collect()}
+    mine = mq._standard_split(spark, sf001).collect()
+    assert mine and all(split[r.row_index] == r.split_type for r in mine)
