@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from revlens.functions.labels import sentiment_to_class_id, to_sentiment
 from revlens.operators import sampling
 from revlens.operators.text_features import DEFAULT_MAX_LEN, encode_text
-from revlens.plans.sentiment_queries import DATABASE
+from revlens.plans.sentiment_queries import DATABASE, database_dir
 from revlens.session import run_dir
 from revlens.sources.catalog import create_database
 from revlens.sources.feature_store import feature_ingest, feature_label_counts, feature_query, feature_table_create
@@ -75,7 +75,7 @@ def store_sentiment_features(spark: SparkSession, data_dir: str, table: str | No
     write_delimited(prepared_reviews(spark, data_dir, run_time, seed), splits_dir, sep="\t", header=True,
                     partition_by=["split_type"])
     written = read_delimited(spark, splits_dir, FEATURE_SCHEMA, sep="\t").select(*FEATURE_SCHEMA.fieldNames())
-    create_database(spark, DATABASE)
+    create_database(spark, DATABASE, location=database_dir(spark))
     name = f"{DATABASE}.{table or 'sentiment_features_' + uuid.uuid4().hex[:12]}"
     feature_table_create(spark, name, FEATURE_SCHEMA, "review_id", "date", table_dir)
     feature_ingest(spark, name, written)

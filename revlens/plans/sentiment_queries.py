@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import split_count
 from revlens.operators.aggregates import count_with_total, describe_column, histogram, share_by_group
 from revlens.operators.clean import clean_reviews
-from revlens.session import run_dir
+from revlens.session import output_root, run_dir
 from revlens.sources.catalog import create_database, register_table
 from revlens.sources.schemas import SENTIMENT_SCHEMA
 from revlens.sources.tables import read_table
@@ -22,6 +22,11 @@ from revlens.sources.text_files import NULL_MARKER, write_delimited
 
 DATABASE = "review_analytics"
 
+
+def database_dir(spark: SparkSession) -> str:
+    """Folder of the review database, under the job output root."""
+    return f"{output_root(spark)}/{DATABASE}.db"
+
 # DuckDB statement of the sentiment table, shared by the SQL checks below.
 SENTIMENT_TABLE_CTE = """
 WITH kept AS (
@@ -55,7 +60,7 @@ def clean_clothing_reviews(spark: SparkSession, data_dir: str, table: str = "clo
     """
     out = output_dir or run_dir(spark, "clothing_sentiment")
     write_delimited(sentiment_table(spark, data_dir), out, sep=",", header=True)
-    create_database(spark, DATABASE)
+    create_database(spark, DATABASE, location=database_dir(spark))
     name = f"{DATABASE}.{table}"
     register_table(spark, name, out, SENTIMENT_SCHEMA, source="csv", mode="overwrite",
                    options={"header": "true", "multiLine": "true", "escape": '"', "quote": '"',

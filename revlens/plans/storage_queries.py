@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_year, strict_date
 from revlens.operators.versions import upsert_latest
-from revlens.plans.sentiment_queries import DATABASE
+from revlens.plans.sentiment_queries import DATABASE, database_dir
 from revlens.session import run_dir
 from revlens.sources.catalog import convert_to_parquet, create_database, refresh_table, register_table
 from revlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_TABLE_COLUMNS
@@ -50,7 +50,7 @@ def ingest_reviews_parquet(spark: SparkSession, data_dir: str, table: str | None
     The database is created if absent; an existing target table is left
     unchanged; partition folders are registered in the catalog.
     """
-    create_database(spark, DATABASE)
+    create_database(spark, DATABASE, location=database_dir(spark))
     raw_name = f"{DATABASE}.{_unique('product_reviews_raw')}"
     register_table(spark, raw_name, table_path(data_dir, "product_reviews"), RAW_TABLE_DDL, source="parquet")
     target = f"{DATABASE}.{table or _unique('product_reviews_parquet')}"
@@ -105,7 +105,7 @@ def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_clustered(spark: SparkSession, data_dir: str, root: str) -> str:
-    create_database(spark, DATABASE)
+    create_database(spark, DATABASE, location=database_dir(spark))
     name = f"{DATABASE}.{_unique('reviews_clustered')}"
     write_clustered(warehouse_rows(spark, data_dir), name, f"{root}/table", WAREHOUSE_BOUNDS, "product_id",
                     "product_category", reject_name=f"{name}_rejects", reject_location=f"{root}/rejects")
@@ -152,7 +152,7 @@ def refresh_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The landing columns (source_file, landed_at) exist only in the files,
     so the rescan adds them; a column no file has any more is reported.
     """
-    create_database(spark, DATABASE)
+    create_database(spark, DATABASE, location=database_dir(spark))
     name = f"{DATABASE}.{_unique('product_reviews_refresh')}"
     path = table_path(data_dir, "product_reviews")
     register_table(spark, name, path, RAW_REVIEW_SCHEMA, source="parquet")

@@ -8,9 +8,14 @@ from pyspark.sql import types as T
 from revlens.sources.tables import rebalanced
 
 
-def create_database(spark: SparkSession, name: str, exist_ok: bool = True) -> list[str]:
-    """Create a namespace (if absent, with ``exist_ok``) and list all namespaces."""
-    spark.sql(f"CREATE DATABASE {'IF NOT EXISTS ' if exist_ok else ''}`{name}`")
+def create_database(spark: SparkSession, name: str, exist_ok: bool = True, location: str | None = None) -> list[str]:
+    """Create a namespace (if absent, with ``exist_ok``) and list all namespaces.
+
+    ``location`` places the namespace's folder; without it the session's
+    warehouse folder is used.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE {'IF NOT EXISTS ' if exist_ok else ''}`{name}`{where}")
     return [r[0] for r in spark.sql("SHOW DATABASES").collect()]
 
 
