@@ -34,12 +34,21 @@ def _kl(pa: list[Column], pd: list[Column]) -> Column:
     return total
 
 
-def metric_columns(n_a: Column, n_d: Column, pos_a: Column, pos_d: Column) -> dict[str, Column]:
-    """Column expressions of every metric from the four counts."""
+def metric_columns(n_a: Column, n_d: Column, pos_a: Column, pos_d: Column,
+                   dist_a: list[Column] | None = None, dist_d: list[Column] | None = None) -> dict[str, Column]:
+    """Column expressions of every metric from the group counts.
+
+    By default P is the distribution over (positive, not positive); pass
+    per-label counts ``dist_a`` and ``dist_d`` to use all label values.
+    """
     q_a = F.when(n_a > 0, pos_a / n_a)
     q_d = F.when(n_d > 0, pos_d / n_d)
-    pa = [q_a, 1 - q_a]
-    pd = [q_d, 1 - q_d]
+    if dist_a is None:
+        pa = [q_a, 1 - q_a]
+        pd = [q_d, 1 - q_d]
+    else:
+        pa = [F.when(n_a > 0, c / n_a) for c in dist_a]
+        pd = [F.when(n_d > 0, c / n_d) for c in dist_d]
     m = [(a + d) / 2 for a, d in zip(pa, pd)]
     diffs = [F.abs(a - d) for a, d in zip(pa, pd)]
     return {
@@ -65,29 +74,38 @@ def _as_rows(df: DataFrame, metrics: dict[str, Column], keep: list[str]) -> Data
 
 
 def bias_report(df: DataFrame, facet: str, positive: Column, facet_values: list | None = None,
-                methods: tuple[str, ...] = ALL_METRICS, group: str | None = None) -> DataFrame:
+                methods: tuple[str, ...] = ALL_METRICS, group: str | None = None, label: str | None = None,
+                label_values: list | None = None) -> DataFrame:
     """Chosen metrics for every facet value (or the listed ones): (facet_value, metric, value).
 
     ``positive`` is a boolean column; a null counts as not positive. With
-    ``group`` the conditional demographic disparity (CDDL) is added.
+    ``label`` and ``label_values`` the distribution metrics (KL, JS, LP,
+    TVD, KS) use the distribution over those label values instead of
+    (positive, not positive). With ``group`` the conditional demographic
+    disparity (CDDL) is added.
     """
     pos = F.coalesce(positive, F.lit(False))
     spark = df.sparkSession
+    values = list(label_values or []) if label is not None else []
+    per_label = [F.count_if(F.col(label) == F.lit(v)).alias(f"_l{i}") for i, v in enumerate(values)]
     # One row per facet value, computed once and shared by the totals and the report.
     counts = materialize(df.groupBy(F.col(facet).alias("_f")).agg(F.count(F.lit(1)).alias("_n"),
-                                                                  F.count_if(pos).alias("_p")))
-    totals = counts.agg(F.sum("_n"), F.sum("_p")).first()
-    n_all, p_all = int(totals[0] or 0), int(totals[1] or 0)
+                                                                  F.count_if(pos).alias("_p"), *per_label))
+    count_cols = ["_n", "_p"] + [f"_l{i}" for i in range(len(values))]
+    totals = counts.agg(*[F.sum(c) for c in count_cols]).first()
+    total = {c: int(totals[i] or 0) for i, c in enumerate(count_cols)}
     if facet_values is not None:
         counts = _listed(spark, facet_values, counts.schema["_f"].dataType).join(counts, "_f", "left").na.fill(
-            0, ["_n", "_p"])
+            0, count_cols)
     n_d, p_d = F.col("_n"), F.col("_p")
-    n_a, p_a = F.lit(n_all) - n_d, F.lit(p_all) - p_d
-    cols = metric_columns(n_a, n_d, p_a, p_d)
+    n_a, p_a = F.lit(total["_n"]) - n_d, F.lit(total["_p"]) - p_d
+    dist_d = [F.col(f"_l{i}") for i in range(len(values))] or None
+    dist_a = [F.lit(total[f"_l{i}"]) - F.col(f"_l{i}") for i in range(len(values))] or None
+    cols = metric_columns(n_a, n_d, p_a, p_d, dist_a, dist_d)
     report = _as_rows(counts, {m: cols[m] for m in methods}, [F.col("_f").cast("string").alias("facet_value")])
     if group is None:
         return report
-    return report.unionByName(cddl(df, facet, pos, group, facet_values, n_all))
+    return report.unionByName(cddl(df, facet, pos, group, facet_values, total["_n"]))
 
 
 def cddl(df: DataFrame, facet: str, positive: Column, group: str, facet_values: list | None,

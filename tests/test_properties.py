@@ -153,3 +153,19 @@ def test_no_unpartitioned_window_over_rows(spark, sf001):
     from revlens.plans import sampling_queries as smq
     for df in (smq.balance_by_label(spark, sf001), smq.stratified_split(spark, sf001)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_multi_label_distribution_metrics(spark):
+    import math
+    from revlens.operators.bias import bias_report
+    # Group d: labels 1,1,2 ; group a: labels 1,2,2,3,3,3.
+    rows = [("d", 1), ("d", 1), ("d", 2), ("a", 1), ("a", 2), ("a", 2), ("a", 3), ("a", 3), ("a", 3)]
+    df = spark.createDataFrame(rows, "f string, y int")
+    got = {r.metric: r.value for r in bias_report(df, "f", F.col("y") == 3, facet_values=["d"], label="y",
+                                                  label_values=[1, 2, 3]).collect()}
+    pd_, pa = [2 / 3, 1 / 3, 0.0], [1 / 6, 2 / 6, 3 / 6]
+    diffs = [abs(a - d) for a, d in zip(pa, pd_)]
+    assert got["TVD"] == pytest.approx(sum(diffs) / 2) and got["KS"] == pytest.approx(max(diffs))
+    assert got["LP"] == pytest.approx(math.sqrt(sum(x * x for x in diffs)))
+    assert got["KL"] is None
+    assert got["DPL"] == pytest.approx(0.5 - 0.0)
