@@ -95,6 +95,16 @@ def feature_split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_label_counts(spark, name)
 
 
+# Balancing leaves every sentiment of the complete rows with exactly m records.
+FEATURE_SPLIT_LABEL_COUNTS_SQL = """
+WITH c AS (
+  SELECT CAST(CASE WHEN rating <= 2 THEN -1 WHEN rating = 3 THEN 0 ELSE 1 END AS INTEGER) AS sentiment,
+         count(*) AS n
+  FROM clothing_reviews WHERE COLUMNS(*) IS NOT NULL GROUP BY 1)
+SELECT sentiment, (SELECT min(n) FROM c) AS count_reviews FROM c
+"""
+
+
 def feature_split_export(spark: SparkSession, data_dir: str, split: str = "train", k: int = 5,
                          output_dir: str | None = None) -> DataFrame:
     """Read ``k`` stored records of one split and export them as CSV with a header, no index."""

@@ -50,6 +50,12 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.dense_ids(df, "row_index", "review_id")
 
 
+ASSIGN_ROW_IDS_SQL = """
+SELECT row_index, row_number() OVER (ORDER BY row_index) - 1 AS review_id
+FROM clothing_reviews WHERE COLUMNS(*) IS NOT NULL
+"""
+
+
 def training_batches(spark: SparkSession, data_dir: str, size: int = 64, epochs: int = 3,
                      max_steps: int = 50, seed: int = 42) -> DataFrame:
     """Reshuffled fixed-size batches per epoch, short last batch dropped, steps capped."""

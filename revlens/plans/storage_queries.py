@@ -59,6 +59,15 @@ def ingest_reviews_parquet(spark: SparkSession, data_dir: str, table: str | None
         .select(*REVIEW_TABLE_COLUMNS)
 
 
+_DUCK_REVIEW_DATE = ("CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                     "THEN CAST(try_strptime(review_date, '%Y-%m-%d') AS DATE) END")
+
+INGEST_REVIEWS_PARQUET_SQL = "SELECT " + ", ".join(
+    f"CAST(year({_DUCK_REVIEW_DATE}) AS INTEGER) AS year" if c == "year"
+    else f"{_DUCK_REVIEW_DATE} AS review_date" if c == "review_date" else c
+    for c in REVIEW_TABLE_COLUMNS) + " FROM product_reviews"
+
+
 def latest_review_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Upsert every delivered line into a review table keyed by review_id; newest landed version wins."""
     out = path or run_dir(spark, "current_reviews")

@@ -40,3 +40,8 @@ def test_bad_rating_fails(spark, tmp_path):
     df = spark.createDataFrame([(1,), (7,)], "rating int")
     with pytest.raises(Exception):
         df.select(sentiment_to_class_id(to_sentiment(F.col("rating")))).collect()
+
+
+def test_label_counts_match_sql(spark, sf001):
+    from .conftest import assert_matches_sql
+    assert_matches_sql(fq.feature_split_label_counts(spark, sf001), sf001, fq.FEATURE_SPLIT_LABEL_COUNTS_SQL)

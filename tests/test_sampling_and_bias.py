@@ -110,3 +110,9 @@ def test_prepare_review_splits(spark, odd):
     m = m.pop()
     for v in per.values():
         assert v.count("train") == (m * 90) // 100 and v.count("validation") == (m * 95) // 100 - (m * 90) // 100
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_row_ids_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(smq.assign_row_ids(spark, data_dir), data_dir, smq.ASSIGN_ROW_IDS_SQL)

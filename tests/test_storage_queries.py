@@ -87,3 +87,10 @@ def test_compression_report(spark, sf0001, tmp_path):
 def test_refresh_adds_landing_columns(spark, sf0001):
     rows = {r.column_name: r.change for r in st.refresh_review_table(spark, sf0001).collect()}
     assert rows["source_file"] == "added" and rows["landed_at"] == "added" and rows["review_id"] == "unchanged"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ingest_matches_sql(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    out = st.ingest_reviews_parquet(spark, data_dir, location=str(tmp_path / "t"))
+    assert_matches_sql(out, data_dir, st.INGEST_REVIEWS_PARQUET_SQL)
