@@ -1,0 +1 @@
+"""Column expressions: strict dates, text, labels, logits, request payloads and flags."""

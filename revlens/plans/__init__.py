@@ -1,0 +1 @@
+"""The named jobs. Each is a function (spark, data_dir) -> DataFrame over the tables in data_dir."""

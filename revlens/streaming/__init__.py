@@ -1,0 +1 @@
+"""Structured Streaming jobs: review ingest and request scoring."""
