@@ -109,3 +109,19 @@ def test_output_root_setting(spark, tmp_path):
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
     assert output_root(spark).endswith("/revlens")
+
+
+def test_failfast_and_table_replacement(spark, tmp_path):
+    import pytest
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    # A made-up line whose rating is not a number.
+    (folder / "a.tsv").write_text(HEADER + "\n" + _line("R9", "five", "body") + "\n")
+    assert scan_tsv(spark, str(folder), RAW_REVIEW_SCHEMA).first().star_rating is None
+    with pytest.raises(Exception):
+        scan_tsv(spark, str(folder), RAW_REVIEW_SCHEMA, mode="FAILFAST").collect()
+    spark.sql("CREATE DATABASE IF NOT EXISTS revlens_replace_test")
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable("revlens_replace_test.managed")
+    with pytest.raises(ValueError):
+        catalog.register_table(spark, "revlens_replace_test.managed", str(folder), "a int", mode="overwrite")
+    spark.sql("DROP TABLE revlens_replace_test.managed")
