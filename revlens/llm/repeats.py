@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.storage import stored
+from revlens.llm.storage import stored, with_fields
 from revlens.llm.words import Words, run_keys, signed, slices, split_words
 from revlens.sources.tables import read_table
 
@@ -185,10 +185,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
               .select("source_id", "_shard").distinct())
     delivered = passages.join(wanted, "source_id")
 
-    kept = [f.name for f in docs.schema]
     counts = ["n_words", "n_removed"]
-    base = docs.drop(*counts)
-    names = [c for c in kept if c not in counts]
+    names = [c for c in docs.columns if c not in counts]
 
     def clean(texts: pa.Table, known: pa.Table) -> pa.Table:
         finder = PassageFinder(known.column("source_id").to_numpy(), known.column("passage").to_pylist(), window)
@@ -207,7 +205,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         return pa.Table.from_batches(done) if done else pa.table(
             {c: texts.column(c) for c in names} | {c: pa.array([], pa.int64()) for c in counts})
 
-    schema = base.schema.add("n_words", "long").add("n_removed", "long")
+    schema = with_fields(docs.drop(*counts), n_words="long", n_removed="long")
     cleaned = (suspects.select(*names, shard).groupBy("_shard").cogroup(delivered.groupBy("_shard"))
                .applyInArrow(clean, schema))
     others = marked.where("_anchors is null").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from revlens.session import run_dir
 
@@ -17,3 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_fields(df: DataFrame, **kinds: str) -> StructType:
+    """The schema of ``df`` with further fields, given as name and type."""
+    schema = StructType(list(df.schema.fields))
+    for name, kind in kinds.items():
+        schema.add(name, kind)
+    return schema

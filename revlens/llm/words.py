@@ -47,13 +47,15 @@ def powers(step: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(step, room)[:length], _powers(pow(step, -1, 2**64), room)[:length]
 
 
-@lru_cache(maxsize=2)
-def _byte_tables(lower: bool) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=4)
+def _byte_tables(lower: bool, marks: bool) -> tuple[np.ndarray, np.ndarray]:
     values = mix(np.arange(1, 257, dtype=_U64) * _U64(_BYTE_STEP))
     if lower:
         values[65:91] = values[97:123]
     separator = np.zeros(256, dtype=bool)
     separator[[32, *range(9, 14)]] = True
+    if not marks:
+        separator[[b for b in range(128) if not chr(b).isalnum()]] = True
     return values, separator
 
 
@@ -85,9 +87,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]: at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, marks: bool = True) -> Words:
+    """Find all words; without ``marks``, ASCII punctuation separates words as space does."""
     data, at = text_bytes(texts)
-    values, separator = _byte_tables(lower)
+    values, separator = _byte_tables(lower, marks)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
