@@ -11,10 +11,12 @@ similar sets share at least one, and unrelated sets share hardly any.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
@@ -160,6 +162,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> D
             .where(both * (whole + part) >= (F.size("set_a") + F.size("set_b")) * part).select("a", "b"))
 
 
+def odd_slices(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each slice of the domain in which the set has an odd number of elements."""
+    counts = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def may_be_similar(part: int, whole: int) -> Column:
+    """Whether the sets of two rows can be similar at all, going by their odd slices.
+
+    Where these differ, there is an element that only one of the sets has.
+    """
+    apart = reduce(add, [F.bit_count(F.col(f"odd_{i}").bitwiseXOR(F.col(f"other_odd_{i}"))) for i in range(8)])
+    return apart * (whole + part) <= (F.col("size") + F.col("other_size")) * (whole - part)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``part / whole`` of their ``size``-word n-grams.
 
@@ -172,7 +189,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
 
     Equal sets are one node of the graph from the start. Sets that share a
     signature are first compared with one of them. Only sets that this leaves
-    in different components are then compared with one another, so a large
+    in different components are then compared with one another, and only where
+    a short digest of their elements allows them to be similar, so a large
     group of near copies costs a comparison for each copy, not for each pair.
     """
     members = stored(describe_sets(docs, size), "sets")
@@ -189,21 +207,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
             values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array([set_key(s) for s in sets], dtype=np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), signed(values))], ["node", "shingles"])
+                 pa.ListArray.from_arrays(pa.array(ends), signed(values)),
+                 pa.array([odd_slices(s) for s in sets], pa.list_(pa.int64()))],
+                ["node", "shingles", "odd"])
 
     sets = stored(docs.select("doc_id", "text").join(one_each, docs["doc_id"].eqNullSafe(one_each["doc_id"]), "left_semi")
-                  .select("text").mapInArrow(keep_sets, "node long, shingles array<long>"), "shingles")
+                  .select("text").mapInArrow(keep_sets, "node long, shingles array<long>, odd array<long>"), "shingles")
     links = stored(similar_pairs(stars, sets, part, whole), "links")
     groups = connected_components(links)
     placed = (shared.select("signature", "node").union(shared.select("signature", "center").distinct())
               .join(groups, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
     apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    placed = stored(placed.join(apart.select("signature"), "signature"), "apart")
-    others = placed.select("signature", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    rest = (placed.join(others, "signature").where("root < other_root")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    done = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(similar_pairs(rest.join(done, ["a", "b"], "left_anti"), sets, part, whole), "more_links")
+    odd = [F.col("odd")[i].alias(f"odd_{i}") for i in range(8)]
+    facts = sets.select("node", F.size("shingles").alias("size"), *odd).dropDuplicates(["node"])
+    placed = stored(placed.join(apart.select("signature"), "signature").join(facts, "node"), "apart")
+    others = placed.toDF(*[c if c == "signature" else f"other_{c}" for c in placed.columns])
+    rest = (placed.join(others, (placed["signature"] == others["signature"]) & (F.col("root") < F.col("other_root")) & may_be_similar(part, whole))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+    more = stored(similar_pairs(rest, sets, part, whole), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     placed = stored(members.join(groups, "node", "left")
