@@ -72,20 +72,46 @@ def suspect_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def cut_passages(sources: DataFrame, window: int) -> DataFrame:
-    """Join windows that follow each other to passages, given as the keys of their words."""
+    """The words of windows that follow each other and have the same anchor, with the place where they start."""
     def run(batches):
         for batch in slices(batches):
             words = split_words(batch.column("text"))
-            ids, found = [], []
+            starts, anchors = window_anchors(words, window)
+            edges = np.searchsorted(starts, words.first)
+            rows, found, places_found, anchors_found = [], [], [], []
             for row, places in enumerate(batch.column("places")):
                 keys = words.key[words.first[row]: words.first[row + 1]]
+                own = anchors[edges[row]: edges[row + 1]]
                 places = np.unique(places.values.to_numpy())
-                for part in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-                    ids.append(row)
+                places = places[places < len(own)]
+                new = np.flatnonzero((np.diff(places) > 1) | (np.diff(own[places].view(np.int64)) != 0)) + 1
+                for part in np.split(places, new) if len(places) else []:
+                    rows.append(row)
+                    places_found.append(part[0])
+                    anchors_found.append(own[part[0]])
                     found.append(keys[part[0]: part[-1] + window].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(found, pa.binary())],
-                                             ["source_id", "passage"])
-    return sources.select("doc_id", "text", "places").mapInArrow(run, "source_id long, passage binary")
+            yield pa.RecordBatch.from_arrays(
+                [signed(np.array(anchors_found, np.uint64)), batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                 pa.array(np.array(places_found, np.int64)), pa.array(found, pa.binary())], ["anchor", "source_id", "place", "passage"])
+    return (sources.select("doc_id", "text", "places")
+            .mapInArrow(run, "anchor long, source_id long, place long, passage binary"))
+
+
+def join_overlaps(known: pa.Table) -> tuple[list[int], list[np.ndarray]]:
+    """Put passages of one document that overlap together again."""
+    known = known.sort_by([("source_id", "ascending"), ("place", "ascending")])
+    sources, passages, end = [], [], 0
+    for source, place, data in zip(*(known.column(c).to_pylist() for c in ("source_id", "place", "passage")), strict=True):
+        words = np.frombuffer(data, dtype=np.uint64)
+        common = end - place
+        if sources and sources[-1] == source and 0 < common <= len(words) and np.array_equal(passages[-1][-1][-common:], words[:common]):
+            passages[-1][-1] = passages[-1][-1][:-common]
+            passages[-1].append(words)
+        else:
+            sources.append(source)
+            passages.append([words])
+        end = place + len(words)
+    return sources, [np.concatenate(p) for p in passages]
 
 
 class PassageFinder:
@@ -96,12 +122,11 @@ class PassageFinder:
     that it finds are then compared in full.
     """
 
-    def __init__(self, sources: np.ndarray, passages: list[bytes], window: int):
+    def __init__(self, sources: list[int], passages: list[np.ndarray], window: int):
         self.window, self.phrase = window, window // 2
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for source, data in zip(sources.tolist(), passages, strict=True):
-            words = np.frombuffer(data, dtype=np.uint64)
+        for source, words in zip(sources, passages, strict=True):
             short = self.short(words)
             for k in range(0, len(short) - self.phrase + 1, self.phrase):
                 self.automaton.add_word(tuple(short[k: k + self.phrase]))
@@ -180,16 +205,13 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     shards = 1 + (suspects.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("_shard")
-    sources = marks.join(passages.select(F.col("source_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    wanted = (sources.withColumnRenamed("doc_id", "source_id").join(marks.select("anchor", shard).distinct(), "anchor")
-              .select("source_id", "_shard").distinct())
-    delivered = passages.join(wanted, "source_id")
+    delivered = passages.join(marks.select("anchor", shard).distinct(), "anchor")
 
     counts = ["n_words", "n_removed"]
     names = [c for c in docs.columns if c not in counts]
 
     def clean(texts: pa.Table, known: pa.Table) -> pa.Table:
-        finder = PassageFinder(known.column("source_id").to_numpy(), known.column("passage").to_pylist(), window)
+        finder = PassageFinder(*join_overlaps(known), window)
         done = []
         for batch in slices(texts.to_batches()):
             words = split_words(batch.column("text"))
