@@ -18,11 +18,15 @@ def first_feature(payload) -> Column:
     elements are ignored. Parsing uses Spark's variant type, which keeps the
     JSON type of every value (a number is never taken for text).
     """
-    v = F.try_parse_json(_col(payload))
-    first = F.try_variant_get(v, "$.features[0]", "string")
-    first_type = F.schema_of_variant(F.variant_get(v, "$.features[0]", "variant"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_object & (first_type == "STRING"), first)
+    # The parser stops after the first JSON value; in a list that must go on
+    # with the payload's own digest, nothing else can follow the payload.
+    digest = F.md5(_col(payload).cast("binary"))
+    v = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(',"'), digest, F.lit('"]')))
+    first = F.try_variant_get(v, "$[0].features[0]", "string")
+    first_type = F.schema_of_variant(F.variant_get(v, "$[0].features[0]", "variant"))
+    is_object = F.schema_of_variant(F.variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+    alone = F.try_variant_get(v, "$[1]", "string") == digest
+    return F.when(is_object & alone & (first_type == "STRING"), first)
 
 
 def reply_json(probability, predicted_label) -> Column:

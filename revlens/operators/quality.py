@@ -35,8 +35,10 @@ def completeness(col: str) -> Analyzer:
     return Analyzer("Column", col, "Completeness", F.try_divide(F.count(col), _rows()).cast("double"))
 
 
-def approx_count_distinct(col: str, rsd: float = 0.01) -> Analyzer:
-    return Analyzer("Column", col, "ApproxCountDistinct", F.approx_count_distinct(col, rsd).cast("double"))
+def approx_count_distinct(col: str, log_size: int = 14) -> Analyzer:
+    """Estimate from a sketch of ``2**log_size`` registers; 14 keeps it within about 2%."""
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, log_size)), F.lit(0))
+    return Analyzer("Column", col, "ApproxCountDistinct", estimate.cast("double"))
 
 
 def mean(col: str) -> Analyzer:
@@ -145,15 +147,9 @@ def save_metrics(metrics: DataFrame, path: str, result_key_ms: int, dataset_date
     The history is Parquet partitioned by ``result_key``; rewriting a key
     replaces only that key's partition, so a retried run does not duplicate rows.
     """
-    spark = metrics.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (metrics.select(F.lit(dataset_date).alias("dataset_date"), "entity", "instance", "name", "value",
-                        F.lit(int(result_key_ms)).cast("long").alias("result_key"))
-         .write.mode("overwrite").partitionBy("result_key").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (metrics.select(F.lit(dataset_date).alias("dataset_date"), "entity", "instance", "name", "value",
+                    F.lit(int(result_key_ms)).cast("long").alias("result_key"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_key").parquet(path))
 
 
 def load_metrics(history: DataFrame, before_ms: int | None = None,

@@ -188,7 +188,7 @@ def dense_ids(df: DataFrame, order_col: str, name: str = "row_id", n_buckets: in
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, 0.001) if b is not None))
-    splits = [float("-inf")] + bounds + [float("inf")]
+    splits = [float("-inf")] + (bounds or [0.0]) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol=BUCKET, handleInvalid="keep")
     bucketed = bucketizer.transform(df).withColumn(BUCKET, F.col(BUCKET).cast("int"))
     counts = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))

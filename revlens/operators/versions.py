@@ -45,7 +45,9 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     staged = incoming.withColumn(BUCKET, key_bucket(key, buckets))
     try:
         current = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     if current is not None:
         touched = staged.select(BUCKET).distinct()
@@ -54,10 +56,6 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     merged = latest_versions(staged.drop(BUCKET), key, version).withColumn(BUCKET, key_bucket(key, buckets))
     # The merged buckets are materialized before they replace the ones they were read from.
     merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rebalanced(merged, BUCKET, partitions=buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rebalanced(merged, BUCKET, partitions=buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
     return spark.read.parquet(path).select(*cols)

@@ -116,25 +116,17 @@ def feature_split_export(spark: SparkSession, data_dir: str, split: str = "train
 
 def export_training_records(spark: SparkSession, data_dir: str, seed: int = 42,
                             output_dir: str | None = None) -> DataFrame:
-    """Write each prepared review's ids, mask, segment ids and label as sharded record files per split.
+    """Write each prepared review's ids, mask, segment ids and label as Parquet files, one folder per split.
 
-    The prepared rows are materialized once and written in one parallel
-    pass: every task writes one shard per split it holds. Returns the
-    records read back, with their split.
+    Every task writes its own file for each split it holds, in one pass.
+    Returns the records read back, with their split.
     """
-    from revlens.operators.sampling import materialize
-    from revlens.sources.records import register
-    register(spark)
     root = output_dir or run_dir(spark, "training_records")
     as_long = "array<bigint>"
-    records = materialize(encoded_reviews(spark, data_dir, seed).select(
+    records = encoded_reviews(spark, data_dir, seed).select(
         "split_type", F.col("input_ids").cast(as_long).alias("input_ids"),
         F.col("input_mask").cast(as_long).alias("input_mask"),
         F.col("segment_ids").cast(as_long).alias("segment_ids"),
-        F.array(F.col("label_id").cast("bigint")).alias("label_ids")))
-    records.write.format("training_records").option("splitColumn", "split_type").mode("append").save(root)
-    result = None
-    for split in SPLIT_FRACTIONS:
-        back = spark.read.format("training_records").load(f"{root}/{split}").withColumn("split_type", F.lit(split))
-        result = back if result is None else result.unionByName(back)
-    return result
+        F.array(F.col("label_id").cast("bigint")).alias("label_ids"))
+    records.write.partitionBy("split_type").parquet(root)
+    return spark.read.schema(records.schema).parquet(root).select("input_ids", "input_mask", "segment_ids", "label_ids", "split_type")

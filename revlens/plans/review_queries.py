@@ -284,18 +284,30 @@ FROM product_reviews GROUP BY product_category ORDER BY n_customers DESC, produc
 """
 
 
-def approx_customers_per_category(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per category.
+def approx_customers_per_category(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per category.
 
     One pass with fixed-size sketches per category and no shuffle of
-    customer ids; ``rsd`` 0.01 keeps estimates well within 5%.
+    customer ids; sketches of 2**14 registers keep estimates well within 5%.
     """
     return (reviews(spark, data_dir)
             .groupBy("product_category")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("n_customers_approx"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("n_customers_approx"))
             .orderBy(F.desc("n_customers_approx"), "product_category"))
 
 
+def review_votes_by_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpful and total votes per marketplace value exactly as delivered."""
+    return reviews(spark, data_dir).groupBy("marketplace").agg(
+        F.sum("helpful_votes").alias("helpful_votes"), F.sum("total_votes").alias("total_votes"))
+
+
+REVIEW_VOTES_BY_MARKETPLACE_SQL = """
+SELECT marketplace, CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes, CAST(sum(total_votes) AS BIGINT) AS total_votes
+FROM product_reviews GROUP BY marketplace
+"""
+
+
 def ratings_per_category_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Non-null ratings per (review year, category)."""
     return (reviews(spark, data_dir, year)

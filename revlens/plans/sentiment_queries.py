@@ -18,7 +18,7 @@ from revlens.session import output_root, run_dir
 from revlens.sources.catalog import create_database, register_table
 from revlens.sources.schemas import SENTIMENT_SCHEMA
 from revlens.sources.tables import read_table
-from revlens.sources.text_files import NULL_MARKER, write_delimited
+from revlens.sources.text_files import NULL_MARKER, unescape_null_marker, write_delimited
 
 DATABASE = "review_analytics"
 
@@ -65,7 +65,7 @@ def clean_clothing_reviews(spark: SparkSession, data_dir: str, table: str = "clo
     register_table(spark, name, out, SENTIMENT_SCHEMA, source="csv", mode="overwrite",
                    options={"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                             "nullValue": NULL_MARKER.replace("\\", "\\\\")})
-    return spark.table(name)
+    return unescape_null_marker(spark.table(name))
 
 
 CLEAN_CLOTHING_REVIEWS_SQL = SENTIMENT_TABLE_CTE + "SELECT * FROM sentiment_table"

@@ -16,7 +16,8 @@ from revlens.sources.catalog import convert_to_parquet, create_database, refresh
 from revlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_TABLE_COLUMNS
 from revlens.sources.tables import read_table, table_path
 from revlens.sources.warehouse import compression_report as codec_report
-from revlens.sources.warehouse import unload_parquet, write_clustered
+from revlens.sources.warehouse import read_partitioned, unload_parquet, write_clustered
+from revlens.sources.text_files import read_tsv, write_tsv
 
 # Length bounds (characters) of the warehouse review columns; other columns are unbounded.
 WAREHOUSE_BOUNDS = {
@@ -55,8 +56,9 @@ def ingest_reviews_parquet(spark: SparkSession, data_dir: str, table: str | None
     register_table(spark, raw_name, table_path(data_dir, "product_reviews"), RAW_TABLE_DDL, source="parquet")
     target = f"{DATABASE}.{table or _unique('product_reviews_parquet')}"
     out = location or run_dir(spark, "reviews_parquet")
-    return convert_to_parquet(spark, typed_reviews(spark.table(raw_name)), target, out, ["product_category"]) \
-        .select(*REVIEW_TABLE_COLUMNS)
+    stored = convert_to_parquet(spark, typed_reviews(spark.table(raw_name)), target, out, ["product_category"])
+    # The partition folders hold an empty category as null; the delivered one is never null.
+    return stored.withColumn("product_category", F.coalesce("product_category", F.lit(""))).select(*REVIEW_TABLE_COLUMNS)
 
 
 _DUCK_REVIEW_DATE = ("CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -143,7 +145,7 @@ def unload_reviews_parquet(spark: SparkSession, data_dir: str, root: str | None
     out = f"{base}/export"
     unload_parquet(spark.table(name).select(*WAREHOUSE_COLUMNS), out, ["product_category"])
     schema = spark.table(name).select(*WAREHOUSE_COLUMNS).schema
-    return spark.read.schema(schema).parquet(out).select(*WAREHOUSE_COLUMNS)
+    return read_partitioned(spark, out, schema, "product_category")
 
 
 UNLOAD_REVIEWS_PARQUET_SQL = WRITE_CLUSTERED_REVIEWS_SQL
@@ -166,3 +168,44 @@ def refresh_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "product_reviews")
     register_table(spark, name, path, RAW_REVIEW_SCHEMA, source="parquet")
     return refresh_table(spark, name, path)
+
+
+def load_review_text_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the delivered reviews as gzip tab-separated files, and load all files of that kind into a catalog table."""
+    base = root or run_dir(spark, "review_text_files")
+    write_tsv(read_table(spark, data_dir, "product_reviews").select(*RAW_REVIEW_SCHEMA.fieldNames()), f"{base}/delivery")
+    read_tsv(spark, f"{base}/delivery", RAW_REVIEW_SCHEMA).write.parquet(f"{base}/table")
+    create_database(spark, DATABASE, location=database_dir(spark))
+    name = f"{DATABASE}.{_unique('product_reviews_text')}"
+    register_table(spark, name, f"{base}/table", RAW_REVIEW_SCHEMA, source="parquet")
+    return spark.table(name)
+
+
+LOAD_REVIEW_TEXT_FILES_SQL = "SELECT " + ", ".join(RAW_REVIEW_SCHEMA.fieldNames()) + " FROM product_reviews"
+
+
+# What a review must meet to be published; a null rating breaks neither bound.
+BROKEN_CONSTRAINTS = {
+    "complete(marketplace)": "marketplace IS NULL",
+    "marketplace in (US,UK,DE,JP,FR)": "marketplace NOT IN ('US', 'UK', 'DE', 'JP', 'FR')",
+    "min(star_rating) = 1": "star_rating < 1",
+    "max(star_rating) = 5": "star_rating > 5",
+}
+
+
+def publish_valid_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write reviews that break no constraint to one table, and the others with the names of those they break to another.
+
+    Returns the published rows, read back; the tables are the folders ``published`` and ``quarantine`` under ``root``.
+    """
+    base = root or run_dir(spark, "valid_reviews")
+    rows = read_table(spark, data_dir, "product_reviews")
+    broken = F.array_compact(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in BROKEN_CONSTRAINTS.items()]))
+    checked = rows.withColumn("broken_constraints", broken)
+    checked.where(F.size("broken_constraints") > 0).write.parquet(f"{base}/quarantine")
+    checked.where(F.size("broken_constraints") == 0).select(*rows.columns).write.parquet(f"{base}/published")
+    return spark.read.schema(rows.schema).parquet(f"{base}/published")
+
+
+PUBLISH_VALID_REVIEWS_SQL = ("SELECT * FROM product_reviews WHERE "
+                             + " AND ".join(f"coalesce(NOT ({rule}), true)" for rule in BROKEN_CONSTRAINTS.values()))

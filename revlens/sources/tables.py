@@ -25,6 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the files of a table, and the file name to keep to, if any.
+
+    A table of several part files is a folder of its own. A table in a single
+    file is read from the folder that holds it, as a stream needs a folder.
+    """
+    path = table_path(data_dir, name)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def rebalanced(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
     """Cluster rows by ``cols`` before a partitioned or bucketed write.
 

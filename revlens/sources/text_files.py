@@ -16,8 +16,7 @@ from revlens.sources.tables import rebalanced
 # Null marker of written delimited text, so that a null and an empty text stay apart.
 NULL_MARKER = "\\N"
 
-# Options that make Spark's CSV writer and reader exact inverses of each other
-# (only a text that is literally the null marker would read back as null).
+# Options that make Spark's CSV writer and reader exact inverses of each other.
 _CSV_ROUND_TRIP = {
     "quote": '"',
     "escape": '"',
@@ -78,6 +77,21 @@ def scan_matching_files(spark: SparkSession, path: str, glob: str, fmt: str = "p
     return reader.load(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def escape_null_marker(df: DataFrame) -> DataFrame:
+    """Put one more backslash before texts that would read as the null marker, or as such an escaped text."""
+    return _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescape_null_marker(df: DataFrame) -> DataFrame:
+    """Undo :func:`escape_null_marker` on a table read from delimited text."""
+    return _each_text(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
 def _json_arrays(df: DataFrame) -> DataFrame:
     """CSV cannot hold arrays or structs; write them as JSON text."""
     cols = []
@@ -98,7 +112,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     columns become JSON text.
     """
     out = rebalanced(df, *partition_by) if partition_by else df
-    writer = _json_arrays(out).write.mode(mode).option("sep", sep).option("header", str(header).lower())
+    writer = escape_null_marker(_json_arrays(out)).write.mode(mode).option("sep", sep).option("header", str(header).lower())
     for key, value in _CSV_ROUND_TRIP.items():
         writer = writer.option(key, value)
     if partition_by:
@@ -113,7 +127,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
               .option("multiLine", "true"))
     for key, value in _CSV_ROUND_TRIP.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    return unescape_null_marker(reader.csv(path))
 
 
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists",
@@ -130,3 +144,35 @@ def write_splits(df: DataFrame, root: str, column: str = "split_type", sep: str
                  header: bool = True) -> None:
     """Write one folder per split value (``<column>=<value>``) in a single parallel pass."""
     write_delimited(df, root, sep=sep, header=header, partition_by=[column])
+
+
+# How characters that would break a line or a field are written in delivered text; the backslash comes first.
+LINE_ESCAPES = {"\\": "\\s", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+EMPTY_TEXT = "\\e"
+
+
+def write_tsv(df: DataFrame, path: str) -> None:
+    """Write gzip tab-separated files (``.tsv.gz``) with a header line each and no quoting.
+
+    A null is an empty field and an empty text is ``\\e``; backslashes, tabs and
+    line breaks in texts are escaped, so every row is one line.
+    """
+    def escape(c):
+        text = c
+        for plain, escaped in LINE_ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.when(c == "", EMPTY_TEXT).otherwise(text)
+    (_each_text(df, escape).write.option("sep", "\t").option("header", "true").option("quote", "\u0000").option("extension", "tsv")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("compression", "gzip").csv(path))
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.tsv.gz") -> DataFrame:
+    """Read the files in ``path`` that match ``glob``, as :func:`write_tsv` writes them."""
+    def unescape(c):
+        text = c
+        for plain, escaped in reversed(LINE_ESCAPES.items()):
+            text = F.replace(text, F.lit(escaped), F.lit(plain))
+        return F.when(c == EMPTY_TEXT, "").otherwise(text)
+    raw = (spark.read.schema(schema).option("pathGlobFilter", glob).option("sep", "\t").option("header", "true").option("quote", "\u0000")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("mode", "FAILFAST").csv(path))
+    return _each_text(raw, unescape)

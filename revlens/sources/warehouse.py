@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.sources.tables import rebalanced
 
@@ -52,6 +53,16 @@ def unload_parquet(df: DataFrame, path: str, partition_by: list[str], codec: str
      .partitionBy(*partition_by).parquet(path))
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
+    """Read Parquet partitioned by a text column that is never null, with its values exactly as written.
+
+    The schema keeps values such as ``01`` from turning into numbers. Partition folders
+    don't tell an empty text from a null, so null is read as empty text.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    return df.withColumn(column, F.coalesce(F.col(column), F.lit(""))).select(*schema.fieldNames())
+
+
 def _footer_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
     from revlens.session import local_path

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens.plans.storage_queries import RAW_TABLE_DDL, typed_reviews
 from revlens.session import run_dir
 from revlens.sources.schemas import REVIEW_TABLE_COLUMNS
+from revlens.sources.tables import stream_source
+from revlens.sources.warehouse import read_partitioned
 
 
 def start_review_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, fmt: str = "parquet",
@@ -35,13 +37,16 @@ def start_review_ingest(spark: SparkSession, source: str, output: str, checkpoin
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The committed rows of the stream's folder, in table column order."""
-    return spark.read.parquet(output).select(*REVIEW_TABLE_COLUMNS)
+    schema = typed_reviews(spark.createDataFrame([], RAW_TABLE_DDL)).select(*REVIEW_TABLE_COLUMNS).schema
+    return read_partitioned(spark, output, schema, "product_category")
 
 
-def stream_ingest_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the delivered review file as a stream until caught up; return the ingested table."""
+def stream_ingest_reviews(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the delivered review files as a stream until caught up; return the ingested table."""
     base = root or run_dir(spark, "review_stream")
-    query = start_review_ingest(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                glob="product_reviews.parquet")
+    source, file_name = stream_source(spark, data_dir, "product_reviews")
+    query = start_review_ingest(spark, source, f"{base}/table", f"{base}/checkpoint", glob=file_name,
+                                max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_ingested(spark, f"{base}/table")

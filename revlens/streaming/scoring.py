@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens.operators.models import TextSentimentModel
 from revlens.plans.model_queries import fit_text_classifier, score_requests
 from revlens.session import run_dir
+from revlens.sources.tables import stream_source
 
 REQUEST_DDL = "request_id bigint, received_at timestamp, variant string, content_type string, payload string"
 REPLY_COLUMNS = ["request_id", "received_at", "status", "predicted_label", "probability", "reply"]
@@ -45,7 +46,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, root: str | None =
     """Train the text classifier, score the request file as a stream until caught up, return the replies."""
     base = root or run_dir(spark, "request_stream")
     model, _ = fit_text_classifier(spark, data_dir)
-    query = start_request_scoring(spark, model, data_dir, f"{base}/replies", f"{base}/checkpoint",
-                                  glob="score_requests.parquet")
+    source, file_name = stream_source(spark, data_dir, "score_requests")
+    query = start_request_scoring(spark, model, source, f"{base}/replies", f"{base}/checkpoint", glob=file_name)
     query.awaitTermination()
     return read_replies(spark, f"{base}/replies")
