@@ -31,6 +31,8 @@ CONTEXT = 4
 WIDTH = 32
 NOISE = 64
 BATCH_TOKENS = 4096
+# Few enough that a batch's values for all classes stay in the processor's cache.
+SCORED_AT_ONCE = 256
 LEAST_STEPS = 400
 REPLAYED_TOKENS = 400_000
 COUNTED_TOKENS = 1 << 21
@@ -248,18 +250,18 @@ def class_log_probabilities(model: LanguageModel, context: np.ndarray, target: n
     p = model.parameters
     out = np.empty(len(target))
     by_place = p["positions"][:, None, :] * p["words"][None]
-    for k in range(0, len(target), BATCH_TOKENS):
-        here = context[k: k + BATCH_TOKENS]
+    ones = np.ones(len(p["biases"]), np.float32)
+    for k in range(0, len(target), SCORED_AT_ONCE):
+        here = context[k: k + SCORED_AT_ONCE]
         predicted = by_place[0][here[:, 0]]
         for i in range(1, CONTEXT):
             predicted += by_place[i][here[:, i]]
         values = predicted @ p["outputs"].T
         values += p["biases"]
-        chosen = values[np.arange(len(here)), target[k: k + BATCH_TOKENS]]
-        high = values.max(axis=1)
-        values -= high[:, None]
+        values -= values.max(axis=1, keepdims=True)
+        chosen = values[np.arange(len(here)), target[k: k + SCORED_AT_ONCE]]
         np.exp(values, out=values)
-        out[k: k + BATCH_TOKENS] = chosen - high - np.log(values.sum(axis=1, dtype=np.float64))
+        out[k: k + SCORED_AT_ONCE] = chosen - np.log(values @ ones)
     return out
 
 
