@@ -170,6 +170,18 @@ def load_metrics(history: DataFrame, before_ms: int | None = None,
 NUMERIC_TYPES = ("int", "bigint", "smallint", "tinyint", "double", "float")
 
 
+def short_value(df: DataFrame, name: str) -> Column:
+    """The column itself, or for text a value of at most 32 bytes that differs where the text does.
+
+    Texts of 32 bytes or more become their SHA-256 digest, so that counting
+    distinct values does not shuffle long texts.
+    """
+    ref = F.col(f"`{name}`")
+    if df.schema[name].dataType.simpleString() != "string":
+        return ref
+    return F.when(F.octet_length(ref) < 32, ref.cast("binary")).otherwise(F.unhex(F.sha2(ref, 256)))
+
+
 def profile(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     """Rows, nulls, exact distinct non-null values and (for numeric columns) min, max, mean.
 
@@ -182,7 +194,7 @@ def profile(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     aggs = [_rows().alias("_n")]
     for i, c in enumerate(cols):
         ref = F.col(f"`{c}`")
-        aggs += [F.count(ref).alias(f"_c{i}"), F.count_distinct(ref).alias(f"_d{i}")]
+        aggs += [F.count(ref).alias(f"_c{i}"), F.count_distinct(short_value(df, c)).alias(f"_d{i}")]
         if c in nums:
             aggs += [F.min(ref).cast("double").alias(f"_lo{i}"), F.max(ref).cast("double").alias(f"_hi{i}"),
                      F.avg(ref).cast("double").alias(f"_mu{i}")]

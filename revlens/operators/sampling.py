@@ -12,13 +12,18 @@ computed in two levels:
    ordered by (hash, key).
 
 Each window partition is one bucket of one stratum, so even a class holding
-a third of the rows is spread over thousands of tasks. The result depends
-only on the seed and the rows, never on how the input is partitioned.
+a third of the rows is spread over thousands of tasks. Where ranks only decide
+on which side of a few cuts a row falls, just the buckets that contain a cut
+are sorted; the others lie on one side as a whole. The result depends only on
+the seed and the rows, never on how the input is partitioned.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from functools import reduce
+from operator import add, or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +31,10 @@ from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
 
-# Offsets tables up to this many rows are broadcast to the ranking join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables whose values take up to this many bytes are broadcast to their joins.
+BROADCAST_MAX_BYTES = 64 << 20
+# Rows that a hash bucket should hold at most, on average.
+BUCKET_ROWS = 1_000_000
 
 HASH, BUCKET, RANK, STRATUM_SIZE = "_h", "_bucket", "_rank", "_stratum_n"
 
@@ -38,9 +45,11 @@ def seeded_hash(seed: int, purpose: str, keys: list[str | Column]) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), *[c.cast("string") for c in cols]))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``max_rows``; else leave it to a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its values take at most ``max_bytes``; else leave it to a shuffle join."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    size = df.agg(F.sum(reduce(add, texts, F.lit(16 * len(df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,19 +63,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rank_offsets(df: DataFrame, strata: list[str], keys: list[str], seed: int, purpose: str,
-                 bucket_digits: int = 3) -> tuple[DataFrame, DataFrame]:
+def bucket_digits(n_rows: int) -> int:
+    """Hex digits of the hash that give buckets of at most ``BUCKET_ROWS`` rows on average, three at least."""
+    return max(3, math.ceil(math.log(max(1, n_rows) / BUCKET_ROWS, 16)))
+
+
+def rank_offsets(df: DataFrame, strata: list[str], keys: list[str], seed: int,
+                 purpose: str) -> tuple[DataFrame, DataFrame]:
     """Hash the rows and build the per-(stratum, bucket) offsets table.
 
-    Returns (hashed rows, offsets). The offsets table has at most
-    strata x 16**bucket_digits rows; it is computed once and checkpointed.
+    Returns (hashed rows, offsets). The number of buckets grows with the rows
+    and does not change their order. The offsets table is computed once and
+    checkpointed.
     """
     hashed = df.withColumn(HASH, seeded_hash(seed, purpose, keys)).withColumn(
-        BUCKET, F.conv(F.substring(HASH, 1, bucket_digits), 16, 10).cast("int"))
+        BUCKET, F.conv(F.substring(HASH, 1, bucket_digits(df.count())), 16, 10).cast("int"))
     counts = hashed.groupBy(*strata, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     by_stratum = Window.partitionBy(*strata)
     running = by_stratum.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*strata, BUCKET,
+    offsets = counts.select(*strata, BUCKET, "_cnt",
                             (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
                             F.sum("_cnt").over(by_stratum).alias(STRATUM_SIZE))
     return hashed, materialize(offsets)
@@ -92,6 +107,20 @@ def apply_rank(hashed: DataFrame, offsets: DataFrame, strata: list[str], keys: l
     return joined.withColumn(RANK, F.col("_offset") + F.row_number().over(order)).drop("_offset", BUCKET, HASH)
 
 
+def rank_by_cuts(hashed: DataFrame, offsets: DataFrame, strata: list[str], keys: list[str],
+                 cuts: list[Column]) -> DataFrame:
+    """Add a ``_rank`` that is at most ``c`` exactly where the row's true rank is, for each ``c`` of ``cuts``.
+
+    Rows of buckets that contain a cut get their true rank. All others get
+    the first rank of their bucket, without being shuffled or sorted.
+    """
+    holds_cut = reduce(or_, [(F.col("_offset") < c) & (c < F.col("_offset") + F.col("_cnt")) for c in cuts])
+    whole = (hashed.join(broadcast_if_small(offsets.where(~holds_cut)), on=[*strata, BUCKET])
+             .withColumn(RANK, F.col("_offset") + 1))
+    exact = apply_rank(hashed, offsets.where(holds_cut), strata, keys)
+    return exact.union(whole.select(exact.columns))
+
+
 def ranked(df: DataFrame, strata: list[str], keys: list[str], seed: int, purpose: str,
            max_rank: int | None = None) -> DataFrame:
     """Seeded rank within each stratum (``_rank``) plus the stratum size (``_stratum_n``)."""
@@ -108,7 +137,7 @@ def balance(df: DataFrame, strata: list[str], keys: list[str], seed: int = 42,
     """
     hashed, offsets = rank_offsets(df, strata, keys, seed, purpose)
     m = smallest_stratum(offsets)
-    out = apply_rank(hashed, offsets, strata, keys, max_rank=m)
+    out = rank_by_cuts(hashed, offsets.where(F.col("_offset") < m), strata, keys, [F.lit(m)])
     return out.where(F.col(RANK) <= m).drop(RANK, STRATUM_SIZE)
 
 
@@ -123,25 +152,26 @@ def _cut_points(fractions: dict[str, float]) -> list[tuple[str, Fraction]]:
     return cuts
 
 
-def split_label(rank: Column, n: Column, fractions: dict[str, float]) -> Column:
-    """Name of the split holding ``rank`` (1-based) among ``n`` rows.
+def split_ends(n: Column, fractions: dict[str, float]) -> list[Column]:
+    """The last rank of each split of ``n`` rows: floor(n * cumulative fraction).
 
-    Split i ends at floor(n * cumulative fraction). The fractions are exact
-    rationals, so the cut is exact for any row count below 2**46.
+    The fractions are exact rationals, so the cut is exact for any row count
+    below 2**46.
     """
-    cuts = _cut_points(fractions)
-    expr = None
-    for name, cum in cuts[:-1]:
-        bound = F.floor(n.cast("long") * F.lit(cum.numerator) / F.lit(cum.denominator))
-        expr = F.when(rank <= bound, F.lit(name)) if expr is None else expr.when(rank <= bound, F.lit(name))
-    last = F.lit(cuts[-1][0])
-    return last if expr is None else expr.otherwise(last)
+    return [F.floor(n.cast("long") * F.lit(cum.numerator) / F.lit(cum.denominator)) for _, cum in _cut_points(fractions)]
+
+
+def split_label(rank: Column, n: Column, fractions: dict[str, float]) -> Column:
+    """Name of the split holding ``rank`` (1-based) among ``n`` rows."""
+    return F.coalesce(*[F.when(rank <= end, F.lit(name))
+                        for name, end in zip(fractions, split_ends(n, fractions), strict=True)])
 
 
 def stratified_split(df: DataFrame, strata: list[str], keys: list[str], fractions: dict[str, float],
                      seed: int = 42, purpose: str = "split", column: str = "split_type") -> DataFrame:
     """Disjoint splits keeping each stratum's share: per stratum of n rows split i ends at floor(n * cum_i)."""
-    out = ranked(df, strata, keys, seed, purpose)
+    hashed, offsets = rank_offsets(df, strata, keys, seed, purpose)
+    out = rank_by_cuts(hashed, offsets, strata, keys, split_ends(F.col(STRATUM_SIZE), fractions))
     return out.withColumn(column, split_label(F.col(RANK), F.col(STRATUM_SIZE), fractions)).drop(
         RANK, STRATUM_SIZE)
 
@@ -155,7 +185,7 @@ def balance_and_split(df: DataFrame, strata: list[str], keys: list[str], fractio
     """
     hashed, offsets = rank_offsets(df, strata, keys, seed, purpose)
     m = smallest_stratum(offsets)
-    out = apply_rank(hashed, offsets, strata, keys, max_rank=m)
+    out = rank_by_cuts(hashed, offsets.where(F.col("_offset") < m), strata, keys, split_ends(F.lit(m), fractions))
     kept = out.where(F.col(RANK) <= m)
     return kept.withColumn(column, split_label(F.col(RANK), F.lit(m), fractions)).drop(RANK, STRATUM_SIZE)
 

@@ -45,3 +45,10 @@ def test_edge_metrics(spark):
     assert dq.analyze(const, [dq.correlation("a", "b")]).first().value is None
     status = dq.verify(empty, [dq.Check("c", "Warning").is_complete("a")]).first()
     assert status.status == "Failure" and status.check_status == "Warning"
+
+
+def test_profile_tells_long_texts_apart(spark):
+    from revlens.operators import quality as dq
+    texts = ["", "a", "x" * 31, "x" * 32, "x" * 5000, "x" * 4999 + "y", "x" * 5000, None]
+    row = dq.profile(spark.createDataFrame([(t,) for t in texts], "t string")).first()
+    assert (row.n_rows, row.n_nulls, row.n_distinct) == (8, 1, 6)

@@ -82,6 +82,31 @@ def test_independent_of_partitioning(spark):
     assert sampling.balance(one, ["s"], ["k"]).count() == 2
 
 
+def test_cuts_agree_with_full_ranks(spark):
+    """Sorting only the buckets with a cut gives the splits that ranking every row gives, repeated rows included."""
+    fractions = {"a": 0.7, "b": 0.3}
+    df = spark.range(20000).select((F.col("id") % 15000).alias("k"), (F.col("id") % 15000 % 3).alias("s"))
+    full = sampling.ranked(df, ["s"], ["k"], 3, "split")
+    expected = full.select("k", sampling.split_label(F.col(sampling.RANK), F.col(sampling.STRATUM_SIZE), fractions))
+    got = sampling.stratified_split(df, ["s"], ["k"], fractions, 3).select("k", "split_type")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    hashed, offsets = sampling.rank_offsets(df, ["s"], ["k"], 3, "split")
+    ranks = sampling.rank_by_cuts(hashed, offsets, ["s"], ["k"], [F.lit(100)])
+    true_below = full.where(F.col(sampling.RANK) <= 100).count()
+    assert ranks.count() == 20000 and ranks.where(F.col(sampling.RANK) <= 100).count() == true_below == 300
+
+
+def test_buckets_and_broadcasts_follow_the_size(spark):
+    assert [sampling.bucket_digits(n) for n in (0, 10**9, 10**11, 10**12)] == [3, 3, 5, 5]
+    long_texts = spark.range(3).select(F.repeat(F.lit("x"), 1000).alias("t"))
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(sampling.broadcast_if_small(long_texts))
+    assert not hinted(sampling.broadcast_if_small(long_texts, max_bytes=2000))
+
+
 def test_row_ids(spark, odd):
     rows = smq.assign_row_ids(spark, odd).orderBy("row_index").collect()
     _, n = duck_rows(odd, "SELECT count(*) FROM clothing_reviews WHERE COLUMNS(*) IS NOT NULL")
