@@ -125,9 +125,9 @@ def train_toxicity(sample: DataFrame) -> ToxicityModel:
             edges = np.searchsorted(words.text_of_word()[hit], np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label").cast(pa.int64()), pa.array(np.bincount(owner, minlength=len(batch))),
-                 pa.ListArray.from_arrays(pa.array(edges), pa.array(number[hit])),
-                 pa.ListArray.from_arrays(pa.array(edges), pa.array(term))], ["label", "size", "sentence", "term"])
-    rows = (sample.select("text", "label").mapInArrow(bags, "label long, size long, sentence array<long>, term array<long>")
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(number[hit].astype(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(term.astype(np.int32)))], ["label", "size", "sentence", "term"])
+    rows = (sample.select("text", "label").mapInArrow(bags, "label long, size long, sentence array<int>, term array<int>")
             .toArrow().combine_chunks())
     labels = rows.column("label").to_numpy()
     if not len(terms):
@@ -135,10 +135,13 @@ def train_toxicity(sample: DataFrame) -> ToxicityModel:
         return ToxicityModel(terms, np.zeros(0), float(np.log(share / (1 - share))) if 0 < share < 1 else (30.0 if share else -30.0))
     found = rows.column("sentence").combine_chunks()
     doc = np.repeat(np.arange(len(labels)), found.value_lengths().to_numpy())
-    pairs, sentence = np.unique(np.stack([doc, found.flatten().to_numpy()]), axis=1, return_inverse=True)
-    plain = rows.column("size").to_numpy() - np.bincount(pairs[0], minlength=len(labels))
+    number = found.flatten().to_numpy()
+    span = int(number.max(initial=0)) + 1
+    pairs, sentence = np.unique(doc * span + number, return_inverse=True)
+    owner = pairs // span
+    plain = rows.column("size").to_numpy() - np.bincount(owner, minlength=len(labels))
     term = rows.column("term").combine_chunks().flatten().to_numpy()
-    return ToxicityModel(terms, *fit_noisy_or(labels, plain, pairs[0], sentence.ravel(), term, len(terms)))
+    return ToxicityModel(terms, *fit_noisy_or(labels, plain, owner, sentence, term, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
