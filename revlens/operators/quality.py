@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.sources.tables import read_existing
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -152,6 +156,24 @@ def save_metrics(metrics: DataFrame, path: str, result_key_ms: int, dataset_date
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("result_key").parquet(path))
 
 
+def add_to_history(metrics: DataFrame, path: str) -> DataFrame:
+    """Append the metrics that the history at ``path`` lacks, and return the whole history.
+
+    A metric is known by its ``result_key``, entity, instance and name. One
+    that is stored already isn't stored again, unless only its failure (a null value) was.
+    """
+    spark = metrics.sparkSession
+    known_by = ["result_key", "entity", "instance", "name"]
+    new = metrics.groupBy(*known_by).agg(F.max("dataset_date").alias("dataset_date"), F.max("value").alias("value"))
+    old = read_existing(spark, path)
+    if old is not None:
+        same = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in known_by])
+        no_news = F.col("o.value").isNotNull() | F.col("n.value").isNull()
+        new = new.alias("n").join(old.alias("o"), same & no_news, "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_metrics(history: DataFrame, before_ms: int | None = None,
                  analyzers: list[tuple[str, str]] | None = None) -> DataFrame:
     """Successful metrics up to ``before_ms`` (inclusive) for the listed (instance, name) pairs."""

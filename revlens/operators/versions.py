@@ -9,11 +9,10 @@ buckets are never rewritten.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
-from revlens.sources.tables import rebalanced
+from revlens.sources.tables import read_existing, rebalanced
 
 BUCKET = "key_bucket"
 
@@ -43,12 +42,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     ensure_checkpoint_dir(spark)
     cols = incoming.columns
     staged = incoming.withColumn(BUCKET, key_bucket(key, buckets))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = None
+    current = read_existing(spark, path)
     if current is not None:
         touched = staged.select(BUCKET).distinct()
         existing = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols, BUCKET)

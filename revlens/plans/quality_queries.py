@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import quality as dq
-from revlens.session import output_root
+from revlens.operators.sampling import materialize
+from revlens.session import output_root, run_dir
 from revlens.sources.tables import read_table
 
 # Marketplaces a review line may come from.
@@ -47,6 +48,34 @@ def review_quality_metrics(spark: SparkSession, data_dir: str, history_dir: str
             .select("entity", "instance", "name", "value"))
 
 
+def compare_quality_with_history(spark: SparkSession, data_dir: str, run_key: int = 1546300800000,
+                                 history_dir: str | None = None) -> DataFrame:
+    """Each review metric of this run beside its last successful value before ``run_key`` (epoch milliseconds).
+
+    The delivered metric history and this run's metrics are added to the
+    history in ``history_dir``, so runs that share that folder see each
+    other. By default it is a new folder.
+    """
+    metrics = materialize(dq.analyze(read_table(spark, data_dir, "product_reviews"), review_metrics()))
+    day = time.strftime("%Y-%m-%d", time.gmtime(run_key / 1000))
+    run = metrics.withColumns({"result_key": F.lit(run_key).cast("long"), "dataset_date": F.lit(day)})
+    delivered = read_table(spark, data_dir, "metric_history")
+    history = dq.add_to_history(run.unionByName(delivered.select(run.columns)), history_dir or run_dir(spark, "quality_history"))
+    metric = ["entity", "instance", "name"]
+    last = (dq.load_metrics(history, before_ms=run_key - 1).groupBy(*metric)
+            .agg(F.max(F.struct("result_key", "value")).alias("last")))
+    return metrics.join(last, metric, "left").select(
+        *metric, "value", F.col("last.result_key").alias("previous_key"), F.col("last.value").alias("previous_value"),
+        F.try_divide("value", "last.value").alias("ratio"))
+
+
+# The last successful value of every stored metric before the default run.
+LAST_METRICS_SQL = """
+SELECT entity, instance, name, max(result_key) AS previous_key, arg_max(value, result_key) AS previous_value
+FROM metric_history WHERE value IS NOT NULL AND result_key < 1546300800000 GROUP BY entity, instance, name
+"""
+
+
 def review_checks() -> dq.Check:
     return (dq.Check("Review Check", "Error")
             .has_size(lambda m: m >= MIN_REVIEW_ROWS, f"size >= {MIN_REVIEW_ROWS}")

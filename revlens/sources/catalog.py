@@ -63,10 +63,17 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
 
 def run_sql(spark: SparkSession, query: str, database: str | None = None,
             output: str | None = None) -> DataFrame:
-    """Run Spark SQL in ``database``; optionally save the result as Parquet at ``output``."""
+    """Run Spark SQL in ``database``; optionally save the result as Parquet at ``output``.
+
+    The session's own current database stays what it was.
+    """
+    before = spark.catalog.currentDatabase()
     if database:
         spark.catalog.setCurrentDatabase(database)
-    df = spark.sql(query)
+    try:
+        df = spark.sql(query)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
     if output:
         df.write.mode("errorifexists").parquet(output)
         return spark.read.parquet(output)

@@ -52,3 +52,24 @@ def test_profile_tells_long_texts_apart(spark):
     texts = ["", "a", "x" * 31, "x" * 32, "x" * 5000, "x" * 4999 + "y", "x" * 5000, None]
     row = dq.profile(spark.createDataFrame([(t,) for t in texts], "t string")).first()
     assert (row.n_rows, row.n_nulls, row.n_distinct) == (8, 1, 6)
+
+
+def test_metrics_beside_their_last_values(spark, odd, tmp_path):
+    path = str(tmp_path / "history")
+    _, last = duck_rows(odd, qq.LAST_METRICS_SQL)
+    last = {r[:3]: r[3:] for r in last}
+
+    def check(run_key, earlier):
+        rows = qq.compare_quality_with_history(spark, odd, run_key=run_key, history_dir=path).collect()
+        assert len(rows) == 7
+        for r in rows:
+            key, value = earlier.get((r.entity, r.instance, r.name), (None, None))
+            assert (r.previous_key, r.previous_value) == (key, pytest.approx(value) if value is not None else None)
+            assert r.ratio == (pytest.approx(r.value / value) if value and r.value is not None else None)
+        return {(r.entity, r.instance, r.name): (run_key, r.value) for r in rows}
+    first = check(1546300800000, last)
+    assert any(v[1] for v in last.values())
+    stored = spark.read.parquet(path).count()
+    assert check(1546300800000, last).keys() == first.keys()
+    assert spark.read.parquet(path).count() == stored
+    check(1546300800001, first)
