@@ -45,11 +45,15 @@ def seeded_hash(seed: int, purpose: str, keys: list[str | Column]) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), *[c.cast("string") for c in cols]))
 
 
+def value_bytes(df: DataFrame) -> int:
+    """About how many bytes the values of ``df`` take: the texts' lengths and 16 bytes a value."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    return df.agg(F.sum(reduce(add, texts, F.lit(16 * len(df.columns))))).first()[0] or 0
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast ``df`` only when its values take at most ``max_bytes``; else leave it to a shuffle join."""
-    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
-    size = df.agg(F.sum(reduce(add, texts, F.lit(16 * len(df.columns))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if value_bytes(df) <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -208,16 +212,18 @@ def training_batches(df: DataFrame, keys: list[str], size: int, epochs: int, see
                     F.floor((F.col(RANK) - 1) / size).cast("int").alias("batch_id"), *df.columns))
 
 
-def dense_ids(df: DataFrame, order_col: str, name: str = "row_id", n_buckets: int = 1024) -> DataFrame:
+def dense_ids(df: DataFrame, order_col: str, name: str = "row_id", n_buckets: int | None = None) -> DataFrame:
     """0-based ids without gaps in ``order_col`` order (ties broken arbitrarily).
 
-    Range buckets come from approximate quantiles (at most ``n_buckets``
-    boundaries reach the driver); rows are counted per bucket, offsets are
-    computed on that small table, and the id is the offset plus the row's
-    position inside its bucket.
+    Range buckets come from approximate quantiles; unless ``n_buckets`` is
+    given, there are enough of them to hold about ``BUCKET_ROWS`` rows each.
+    Only their boundaries reach the driver. Rows are counted per bucket,
+    offsets are computed on that small table, and the id is the offset plus
+    the row's position inside its bucket.
     """
+    n_buckets = n_buckets or max(64, math.ceil(df.count() / BUCKET_ROWS))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, 0.001) if b is not None))
+    bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, 0.25 / n_buckets) if b is not None))
     splits = [float("-inf")] + (bounds or [0.0]) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol=BUCKET, handleInvalid="keep")
     bucketed = bucketizer.transform(df).withColumn(BUCKET, F.col(BUCKET).cast("int"))

@@ -1,8 +1,9 @@
 import json
+import os
 
 from revlens.plans import model_queries as mq
 
-from .conftest import duck_rows
+from .conftest import data_root, duck_rows
 
 
 def _majority_share(rows, col):
@@ -67,6 +68,31 @@ def test_score_product_reviews(spark, sf001):
     rows = mq.score_product_reviews(spark, sf001).collect()
     _, n = duck_rows(sf001, "SELECT count(*) FROM product_reviews")
     assert len(rows) == n[0][0]
+    _, exp = duck_rows(sf001, "SELECT review_id, landed_at, star_rating FROM product_reviews WHERE star_rating BETWEEN 1 AND 5")
+    by_line = {(r.review_id, r.landed_at.replace(tzinfo=None)): r.predicted_label for r in rows}
+    rated = [{"sentiment": (s > 3) - (s < 3), "got": by_line.get((i, t.replace(tzinfo=None)))} for i, t, s in exp]
+    assert sum(r["sentiment"] == r["got"] for r in rated) / len(rated) > _majority_share(rated, "sentiment")
+
+
+def test_scores_are_the_same_with_a_vocabulary_too_large_to_send(spark):
+    from revlens.operators.models import TextSentimentModel
+    texts = [("Great dress, I don't love it", 1), ("bad bad fit", -1), ("great fit", 1), ("it was ok", 0), (None, 1),
+             ("", 0), ("bad dress it was", -1), ("great fit", 1), (None, 0)]
+    df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(texts)], "id long, t string, s int")
+    model = TextSentimentModel.fit(df, "id", "t", "s")
+    df = df.withColumnRenamed("id", "features")
+    inside = sorted(map(tuple, model.transform(df, "t").collect()))
+    model.known_tokens = None
+    joined = sorted(map(tuple, model.transform(df, "t").collect()))
+    assert inside == joined and len(inside) == len(texts)
+    assert [r[3] for r in inside if r[1] is None] == [None, None]
+
+
+def test_search_learns(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    trials = mq.random_search_tuning(spark, data_dir).collect()
+    validation = mq._standard_split(spark, data_dir).where("split_type = 'validation'").collect()
+    assert max(t.objective_value for t in trials) > _majority_share(validation, "sentiment")
 
 
 def test_select_and_search(spark, sf001, tmp_path):
