@@ -146,7 +146,9 @@ def test_partition_pruning_on_ingested_table(spark, odd, tmp_path):
     from revlens.plans.storage_queries import ingest_reviews_parquet
     table = ingest_reviews_parquet(spark, odd, location=str(tmp_path / "t"))
     plan = _plan(table.where(F.col("product_category") == "Books"))
-    assert "PartitionFilters: [isnotnull(product_category" in plan
+    # Reading turns a null partition value into an empty category, so the filter holds that expression.
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "product_category" in filters and "Books" in filters
 
 
 def test_no_unpartitioned_window_over_rows(spark, sf001):
