@@ -23,13 +23,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from revlens.session import ensure_checkpoint_dir
+from revlens.sources.tables import value_bytes
 
 # Lookup tables whose values take up to this many bytes are broadcast to their joins.
 BROADCAST_MAX_BYTES = 64 << 20
@@ -45,12 +47,6 @@ def seeded_hash(seed: int, purpose: str, keys: list[str | Column]) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), *[c.cast("string") for c in cols]))
 
 
-def value_bytes(df: DataFrame) -> int:
-    """About how many bytes the values of ``df`` take: the texts' lengths and 16 bytes a value."""
-    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
-    return df.agg(F.sum(reduce(add, texts, F.lit(16 * len(df.columns))))).first()[0] or 0
-
-
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast ``df`` only when its values take at most ``max_bytes``; else leave it to a shuffle join."""
     return F.broadcast(df) if value_bytes(df) <= max_bytes else df
@@ -80,7 +76,9 @@ def rank_offsets(df: DataFrame, strata: list[str], keys: list[str], seed: int,
     and does not change their order. The offsets table is computed once and
     checkpointed.
     """
-    hashed = df.withColumn(HASH, seeded_hash(seed, purpose, keys)).withColumn(
+    # Timestamps count by their microseconds: as text they would depend on the session's time zone.
+    exact = [F.unix_micros(k) if df.schema[k].dataType == TimestampType() else F.col(k) for k in keys]
+    hashed = df.withColumn(HASH, seeded_hash(seed, purpose, exact)).withColumn(
         BUCKET, F.conv(F.substring(HASH, 1, bucket_digits(df.count())), 16, 10).cast("int"))
     counts = hashed.groupBy(*strata, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     by_stratum = Window.partitionBy(*strata)

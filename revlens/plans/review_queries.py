@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import in_year, review_month, review_year, strict_date, utc_day
 from revlens.functions.flags import code, yes_no
 from revlens.functions.text import split_count
+from revlens.operators.clean import union_all
 from revlens.sources.tables import read_table
 
 DEFAULT_CATEGORIES = ["Books", "Digital_Ebook_Purchase", "Wireless", "Home"]
@@ -308,6 +309,30 @@ FROM product_reviews GROUP BY marketplace
 """
 
 
+def vote_ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers with at least one row, delivered or archived, that counts more helpful votes than votes.
+
+    The sums cover all the reviewer's rows with both counts, sound ones included.
+    """
+    votes = [read_table(spark, data_dir, t).select("customer_id", "helpful_votes", "total_votes") for t in ("product_reviews", "archived_vote_counts")]
+    counted = union_all(*votes).where("helpful_votes is not null and total_votes is not null")
+    sums = counted.groupBy("customer_id").agg(
+        F.count_if(F.col("helpful_votes") > F.col("total_votes")).alias("n_corrupt"),
+        F.sum("helpful_votes").alias("helpful_votes"), F.sum("total_votes").alias("total_votes"))
+    return sums.where("n_corrupt > 0").withColumn("vote_ratio", F.try_divide("helpful_votes", "total_votes"))
+
+
+VOTE_RATIO_OUTLIERS_SQL = """
+SELECT customer_id, count(*) FILTER (WHERE helpful_votes > total_votes) AS n_corrupt,
+       CAST(sum(helpful_votes) AS BIGINT) AS helpful_votes, CAST(sum(total_votes) AS BIGINT) AS total_votes,
+       CASE WHEN sum(total_votes) <> 0 THEN sum(helpful_votes) / sum(total_votes) END AS vote_ratio
+FROM (SELECT customer_id, helpful_votes, total_votes FROM product_reviews
+      UNION ALL SELECT customer_id, helpful_votes, total_votes FROM archived_vote_counts)
+WHERE helpful_votes IS NOT NULL AND total_votes IS NOT NULL
+GROUP BY customer_id HAVING n_corrupt > 0
+"""
+
+
 def ratings_per_category_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Non-null ratings per (review year, category)."""
     return (reviews(spark, data_dir, year)
@@ -322,7 +347,7 @@ FROM product_reviews GROUP BY 1, 2 ORDER BY n_ratings DESC, year NULLS LAST, pro
 """
 
 
-def preview_category(spark: SparkSession, data_dir: str, category: str = "Books", k: int = 10) -> DataFrame:
+def preview_category(spark: SparkSession, data_dir: str, category: str = "Digital_Video_Download", k: int = 10) -> DataFrame:
     """Up to ``k`` raw rows of one category; the equality filter reaches the Parquet scan."""
     return reviews(spark, data_dir).where(F.col("product_category") == category).limit(k)
 

@@ -7,17 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from revlens.functions.dates import review_year, strict_date
 from revlens.operators.versions import upsert_latest
 from revlens.plans.sentiment_queries import DATABASE, database_dir
 from revlens.session import run_dir
 from revlens.sources.catalog import convert_to_parquet, create_database, refresh_table, register_table
-from revlens.sources.schemas import RAW_REVIEW_SCHEMA, REVIEW_TABLE_COLUMNS
+from revlens.sources.schemas import CLOTHING_DDL, RAW_REVIEW_SCHEMA, REVIEW_TABLE_COLUMNS
 from revlens.sources.tables import read_table, table_path
 from revlens.sources.warehouse import compression_report as codec_report
 from revlens.sources.warehouse import read_partitioned, unload_parquet, write_clustered
-from revlens.sources.text_files import read_tsv, write_tsv
+from revlens.sources.text_files import TSV_OPTIONS, read_tsv, scan_csv, scan_matching_files, write_tsv
 
 # Length bounds (characters) of the warehouse review columns; other columns are unbounded.
 WAREHOUSE_BOUNDS = {
@@ -209,3 +210,25 @@ def publish_valid_reviews(spark: SparkSession, data_dir: str, root: str | None =
 
 PUBLISH_VALID_REVIEWS_SQL = ("SELECT * FROM product_reviews WHERE "
                              + " AND ".join(f"coalesce(NOT ({rule}), true)" for rule in BROKEN_CONSTRAINTS.values()))
+
+
+def load_clothing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load delivered apparel reviews: quoted CSV whose first column is an index without a name.
+
+    Types are found from the files and then widened to those of the review table. A number column
+    that holds anything else is an error. Columns get the table's names, such as ``review_text`` for ``Review Text``.
+    """
+    found = scan_csv(spark, path, index_col="row_index")
+    found = found.toDF(*[c.lower().replace(" ", "_") for c in found.columns])
+    table = StructType.fromDDL(CLOTHING_DDL)
+    wrong = [f.name for f in table.fields if not isinstance(f.dataType, StringType) and found.schema[f.name].dataType == StringType()
+             and not found.where(F.col(f.name).isNotNull()).isEmpty()]
+    if wrong:
+        raise ValueError(f"columns that should hold whole numbers have other values: {', '.join(wrong)}")
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in table.fields])
+
+
+def rows_per_file(spark: SparkSession, path: str, glob: str = "*.tsv.gz") -> DataFrame:
+    """Count the lines of each delivered file whose name matches ``glob``, anywhere under ``path``; other files are not read."""
+    lines = scan_matching_files(spark, path, glob, fmt="csv", schema=RAW_REVIEW_SCHEMA, options=TSV_OPTIONS)
+    return lines.groupBy("source_file").agg(F.count("*").alias("n_rows"))

@@ -76,9 +76,8 @@ def labelled_lines(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
 def export_labeled_text(spark: SparkSession, data_dir: str, seed: int = 42,
                         output_dir: str | None = None) -> DataFrame:
-    """Write headerless labelled lines, one folder per split; return the lines read back."""
+    """Write headerless labelled lines, one folder per split; return them with their reviews' ids."""
     out = output_dir or run_dir(spark, "labelled_text")
-    lines = labelled_lines(spark, data_dir, seed)
+    lines = sampling.materialize(labelled_lines(spark, data_dir, seed))
     write_lines(lines.select("line", "split_type", "row_index"), "line", out, partition_by=["split_type"])
-    # The text files hold only the lines; the rows returned are the ones written.
     return lines

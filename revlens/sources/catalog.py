@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.sources.tables import rebalanced
+from revlens.sources.text_files import read_tsv_by_name, tsv_headers
 
 
 def create_database(spark: SparkSession, name: str, exist_ok: bool = True, location: str | None = None) -> list[str]:
@@ -101,14 +102,20 @@ def convert_to_parquet(spark: SparkSession, df: DataFrame, name: str, location:
 def refresh_table(spark: SparkSession, name: str, files: str, fmt: str = "parquet") -> DataFrame:
     """Rescan every file under ``files``, add new columns to the table, report removed ones.
 
-    The rescan merges the schemas of all file footers. Columns found in the
+    The rescan merges the schemas of all files: Parquet footers, or with
+    ``fmt='tsv'`` the headers of gzip tab-separated files, where types of new columns
+    are found from their values. Columns found in the
     files but not in the table are added (``ALTER TABLE ADD COLUMNS``);
     columns in the table but in no file are only reported, never dropped.
     Returns (column_name, data_type, change) with change 'added',
     'removed' or 'unchanged'.
     """
-    scanned = spark.read.format(fmt).option("mergeSchema", "true").load(files).schema
     current = spark.table(name).schema
+    if fmt == "tsv":
+        present = {c for names, _ in tsv_headers(spark, files) for c in names}
+        scanned = T.StructType([f for f in read_tsv_by_name(spark, files, current).schema.fields if f.name in present])
+    else:
+        scanned = spark.read.format(fmt).option("mergeSchema", "true").load(files).schema
     have = {f.name: f for f in current.fields}
     found = {f.name: f for f in scanned.fields}
     added = [f for f in scanned.fields if f.name not in have]

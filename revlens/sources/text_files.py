@@ -7,6 +7,10 @@ read back equals the value written.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,33 +47,57 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | str, header:
     return df
 
 
+# Types that a column of text may stand for, narrowest first.
+_NARROWEST = ("int", "bigint", "double", "boolean", "date")
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Give text columns the narrowest type that keeps every value exactly as it is written.
+
+    A column becomes a number, say, only if each value turned into one and back
+    gives the same text, so ``007`` and ``1.50`` stay text. Columns without any
+    value stay text too. All columns are tried in one pass over the rows.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return df
+    column = {c: F.col(f"`{c}`") for c in texts}
+    fits = df.agg(*[F.min(column[c].try_cast(kind).cast("string").eqNullSafe(column[c])) for c in texts for kind in _NARROWEST],
+                  *[F.count(column[c]) for c in texts]).first()
+    found = {}
+    for i, c in enumerate(texts):
+        kinds = [k for k, fit in zip(_NARROWEST, fits[i * len(_NARROWEST):], strict=False) if fit]
+        if kinds and fits[len(texts) * len(_NARROWEST) + i]:
+            found[c] = kinds[0]
+    return df.select(*[column[c].cast(found[c]).alias(c) if c in found else F.col(f"`{c}`") for c in df.columns])
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              index_col: str | None = None, null_values: list[str] | None = None) -> DataFrame:
-    """Quoted CSV with a header; quoted newlines and doubled quotes are kept.
+    """Quoted CSV with a header; quoted line breaks and doubled quotes are kept.
 
-    Without a schema the types are inferred (an extra pass over the files).
+    An empty field is null and a quoted empty field is empty text. Without a schema the types are
+    found by :func:`infer_types`, in an extra pass over the files.
     ``index_col`` names the unnamed leading index column; ``null_values``
-    lists extra tokens (such as ``NA``) to read as null.
+    lists extra tokens (such as ``NA``) to read as null. A file whose texts hold
+    line breaks cannot be split, so each file is one task.
     """
     reader = spark.read.option("header", "true").option("multiLine", "true")
-    for key, value in _CSV_ROUND_TRIP.items():
-        if key != "nullValue":
-            reader = reader.option(key, value)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
+    for key, value in {**_CSV_ROUND_TRIP, "nullValue": "\u0000", "emptyValue": ""}.items():
+        reader = reader.option(key, value)
+    df = (reader if schema is None else reader.schema(schema)).csv(path)
     if index_col is not None and "_c0" in df.columns:
         df = df.withColumnRenamed("_c0", index_col)
-    for token in null_values or []:
-        df = df.select(*[F.when(F.col(f"`{c}`") == token, F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-                         if isinstance(df.schema[c].dataType, T.StringType) else F.col(f"`{c}`")
-                         for c in df.columns])
-    return df
+    if null_values:
+        df = _each_text(df, lambda c: F.when(~c.isin(null_values), c))
+    return infer_types(df) if schema is None else df
 
 
 def scan_matching_files(spark: SparkSession, path: str, glob: str, fmt: str = "parquet",
-                        schema: T.StructType | str | None = None, recursive: bool = True) -> DataFrame:
+                        schema: T.StructType | str | None = None, recursive: bool = True,
+                        options: dict[str, str] | None = None) -> DataFrame:
     """Read only files whose names match ``glob`` and keep each row's file path."""
-    reader = spark.read.format(fmt).option("pathGlobFilter", glob)
+    reader = spark.read.format(fmt).options(**options or {}).option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
@@ -149,9 +177,11 @@ def write_splits(df: DataFrame, root: str, column: str = "split_type", sep: str
 # How characters that would break a line or a field are written in delivered text; the backslash comes first.
 LINE_ESCAPES = {"\\": "\\s", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 EMPTY_TEXT = "\\e"
+# Such files have no quoting, and all space belongs to the texts.
+TSV_OPTIONS = {"sep": "\t", "header": "true", "quote": "\u0000", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write gzip tab-separated files (``.tsv.gz``) with a header line each and no quoting.
 
     A null is an empty field and an empty text is ``\\e``; backslashes, tabs and
@@ -162,17 +192,62 @@ def write_tsv(df: DataFrame, path: str) -> None:
         for plain, escaped in LINE_ESCAPES.items():
             text = F.replace(text, F.lit(plain), F.lit(escaped))
         return F.when(c == "", EMPTY_TEXT).otherwise(text)
-    (_each_text(df, escape).write.option("sep", "\t").option("header", "true").option("quote", "\u0000").option("extension", "tsv")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("compression", "gzip").csv(path))
+    (_each_text(df, escape).write.mode(mode).options(**TSV_OPTIONS).option("extension", "tsv").option("compression", "gzip").csv(path))
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.tsv.gz") -> DataFrame:
-    """Read the files in ``path`` that match ``glob``, as :func:`write_tsv` writes them."""
+def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType, glob: str = "*.tsv.gz",
+             stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files in ``path`` that match ``glob``, as :func:`write_tsv` writes them.
+
+    With ``stream`` the result is a stream of the files that are there and of those that
+    arrive later. A line that does not fit the schema is an error.
+    """
     def unescape(c):
         text = c
         for plain, escaped in reversed(LINE_ESCAPES.items()):
             text = F.replace(text, F.lit(escaped), F.lit(plain))
         return F.when(c == EMPTY_TEXT, "").otherwise(text)
-    raw = (spark.read.schema(schema).option("pathGlobFilter", glob).option("sep", "\t").option("header", "true").option("quote", "\u0000")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("mode", "FAILFAST").csv(path))
+    reader = spark.readStream if stream else spark.read
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.schema(schema).options(**TSV_OPTIONS).option("pathGlobFilter", glob).option("mode", "FAILFAST").csv(path)
     return _each_text(raw, unescape)
+
+
+def tsv_headers(spark: SparkSession, path: str, glob: str = "*.tsv.gz") -> list[tuple[list[str], list[str]]]:
+    """The different headers of the files in ``path``, each as its column names with the files that have it."""
+    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+             .where("start = 0").select("value", "file"))
+
+    def first_lines(batches):
+        last = None
+        for batch in batches:
+            files = batch.column("file").dictionary_encode()
+            starts = np.flatnonzero(np.diff(files.indices.to_numpy(), prepend=-1))
+            new = [i for i in starts.tolist() if i or batch.column("file")[0].as_py() != last]
+            last = batch.column("file")[-1].as_py() if len(batch) else last
+            yield batch.take(pa.array(new, pa.int64()))
+
+    found = (lines.mapInArrow(first_lines, lines.schema).groupBy("value")
+             .agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy(F.col("files")[0]))
+    return [(row.value.split("\t"), row.files) for row in found.collect()]
+
+
+def read_tsv_by_name(spark: SparkSession, path: str, schema: T.StructType | None = None, glob: str = "*.tsv.gz") -> DataFrame:
+    """Read files with different headers into one table, matching columns by name.
+
+    A column that a file lacks is null in its rows. Columns that are not in ``schema`` follow
+    it, in the order in which files have them, with types found by :func:`infer_types`.
+    """
+    known = {f.name: f for f in (schema or T.StructType()).fields}
+    parts = []
+    for names, files in tsv_headers(spark, path, glob):
+        parts.append(read_tsv(spark, files, T.StructType([known.get(c, T.StructField(c, T.StringType())) for c in names]), glob))
+    if not parts:
+        return spark.createDataFrame([], schema or T.StructType())
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    df = df.select(*[F.col(f"`{c}`") if c in df.columns else F.lit(None).cast(f.dataType).alias(c) for c, f in known.items()],
+                   *[F.col(f"`{c}`") for c in df.columns if c not in known])
+    added = infer_types(df.select(*[F.col(f"`{c}`") for c in df.columns if c not in known]))
+    return df.select(*[F.col(f"`{c}`") if c in known else F.col(f"`{c}`").cast(added.schema[c].dataType).alias(c) for c in df.columns])

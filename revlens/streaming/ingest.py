@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from revlens.plans.storage_queries import RAW_TABLE_DDL, typed_reviews
 from revlens.session import run_dir
 from revlens.sources.schemas import REVIEW_TABLE_COLUMNS
 from revlens.sources.tables import stream_source
+from revlens.sources.text_files import read_tsv
 from revlens.sources.warehouse import read_partitioned
 
 
@@ -35,6 +37,20 @@ def start_review_ingest(spark: SparkSession, source: str, output: str, checkpoin
     return writer.start(output)
 
 
+def start_text_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, schema: StructType,
+                      glob: str = "*.tsv.gz", available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the lines of gzip tab-separated files to the Parquet table ``output`` as the files arrive in ``source``.
+
+    Files are written as :func:`revlens.sources.text_files.write_tsv` does; others in the folder are ignored. The
+    checkpoint knows which files are done, so a query that is started again goes on with the rest. A file with
+    a line that does not fit the schema stops the query before any of its batch is added.
+    """
+    lines = read_tsv(spark, source, schema, glob, stream=True, max_files_per_trigger=max_files_per_trigger)
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(output)
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The committed rows of the stream's folder, in table column order."""
     schema = typed_reviews(spark.createDataFrame([], RAW_TABLE_DDL)).select(*REVIEW_TABLE_COLUMNS).schema

@@ -46,10 +46,12 @@ def test_request_parsing(spark):
     # Payloads made up for the test, covering the accepted and rejected shapes.
     payloads = ['{"features": ["great dress"]}', '{"features": [1]}', '{"features": []}', '{"features": [null]}',
                 '{"feat": ["x"]}', '{"features": ["a", 2], "x": 1}', '{"features": ["tru', '["x"]',
-                '{"features": "x"}', None, '{"features": ["caf\\u00e9"]}']
+                '{"features": "x"}', None, '{"features": ["caf\\u00e9"]}', '{"x": 1, "x": 2, "features": ["ok", {"y": 1, "y": 2}]}',
+                '{"features": ["a"], "features": [1]}', '{"features": "[\\"x\\"]"}', "{'features': ['a']}", '{"features": ["a"]}, {}',
+                '"{\\"features\\": [\\"a\\"]}"']
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     got = [r[0] for r in df.select(first_feature("p")).collect()]
-    assert got == ["great dress", None, None, None, None, "a", None, None, None, None, "café"]
+    assert got == ["great dress", None, None, None, None, "a", None, None, None, None, "café", "ok", None, None, None, None, None]
 
 
 def test_score_request_lines(spark, sf001, tmp_path):

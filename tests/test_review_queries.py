@@ -100,3 +100,14 @@ def test_utc_helpers_ignore_session_zone(spark):
             assert row.s == "2017-01-02T23:30:05Z" and str(row.d) == "2017-01-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_preview_shows_digital_videos_by_default(spark, sf001):
+    rows = rq.preview_category(spark, sf001).collect()
+    assert len(rows) == 10 and {r.product_category for r in rows} == {"Digital_Video_Download"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reviewers_with_corrupt_vote_counts(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(rq.vote_ratio_outliers(spark, data_dir), data_dir, rq.VOTE_RATIO_OUTLIERS_SQL)

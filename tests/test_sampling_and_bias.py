@@ -141,3 +141,16 @@ def test_prepare_review_splits(spark, odd):
 def test_row_ids_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(smq.assign_row_ids(spark, data_dir), data_dir, smq.ASSIGN_ROW_IDS_SQL)
+
+
+def test_time_zone_does_not_change_the_choice(spark, odd):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    chosen = []
+    try:
+        for z in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            rows = smq.prepare_review_splits(spark, odd).selectExpr("review_id", "split_type").collect()
+            chosen.append(sorted(map(tuple, rows)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert chosen[0] and chosen[0] == chosen[1]
