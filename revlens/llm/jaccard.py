@@ -11,8 +11,6 @@ similar sets share at least one, and unrelated sets share hardly any.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.storage import stored
+from revlens.llm.storage import stored, temporary_tables
 from revlens.llm.words import mix, run_keys, signed, slices, split_words
 from revlens.sources.tables import read_table
 
@@ -163,18 +161,31 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> D
 
 
 def odd_slices(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each slice of the domain in which the set has an odd number of elements."""
-    counts = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+    """A bit for each slice of the domain in which the set has an odd number of elements, in 64-bit words.
+
+    There are about two slices for each element, so that elements seldom share one and cancel out.
+    """
+    slices_of_set = 64 << max(0, (len(shingles) // 32).bit_length())
+    counts = np.bincount((shingles & np.uint64(slices_of_set - 1)).astype(np.int64), minlength=slices_of_set)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").view(np.int64)
 
 
 def may_be_similar(part: int, whole: int) -> Column:
     """Whether the sets of two rows can be similar at all, going by their odd slices.
 
-    Where these differ, there is an element that only one of the sets has.
+    Where these differ, there is an element that only one of the sets has. The larger
+    set may have twice as many slices; its two halves are then laid over each other.
     """
-    apart = reduce(add, [F.bit_count(F.col(f"odd_{i}").bitwiseXOR(F.col(f"other_odd_{i}"))) for i in range(8)])
-    return apart * (whole + part) <= (F.col("size") + F.col("other_size")) * (whole - part)
+    words = F.least(F.size("odd"), F.size("other_odd"))
+
+    def folded(odd: Column) -> Column:
+        halves = F.zip_with(F.slice(odd, F.lit(1), words), F.slice(odd, words + 1, words), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(odd) == words, odd).when(F.size(odd) == 2 * words, halves)
+
+    apart = F.aggregate(F.zip_with(folded(F.col("odd")), folded(F.col("other_odd")), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                        F.lit(0), lambda total, n: total + n)
+    smaller, both = F.least("size", "other_size"), F.col("size") + F.col("other_size")
+    return (smaller * whole >= (both - smaller) * part) & (F.coalesce(apart, F.lit(0)) * (whole + part) <= both * (whole - part))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5) -> DataFrame:
@@ -193,42 +204,42 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
     a short digest of their elements allows them to be similar, so a large
     group of near copies costs a comparison for each copy, not for each pair.
     """
-    members = stored(describe_sets(docs, size), "sets")
-    shared = stored(shared_signatures(sign_sets(docs, size, part, whole)), "signatures")
-    stars = stored(shared.select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), "stars")
-    nodes = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
-    one_each = stored(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                      .select("doc_id").distinct(), "candidates")
-
-    def keep_sets(batches):
-        for batch in slices(batches):
-            sets = [s for s in shingle_sets(batch.column("text"), size) if len(s)]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array([set_key(s) for s in sets], dtype=np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), signed(values)),
-                 pa.array([odd_slices(s) for s in sets], pa.list_(pa.int64()))],
-                ["node", "shingles", "odd"])
-
-    sets = stored(docs.select("doc_id", "text").join(one_each, docs["doc_id"].eqNullSafe(one_each["doc_id"]), "left_semi")
-                  .select("text").mapInArrow(keep_sets, "node long, shingles array<long>, odd array<long>"), "shingles")
-    links = stored(similar_pairs(stars, sets, part, whole), "links")
-    groups = connected_components(links)
-    placed = (shared.select("signature", "node").union(shared.select("signature", "center").distinct())
-              .join(groups, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
-    apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    odd = [F.col("odd")[i].alias(f"odd_{i}") for i in range(8)]
-    facts = sets.select("node", F.size("shingles").alias("size"), *odd).dropDuplicates(["node"])
-    placed = stored(placed.join(apart.select("signature"), "signature").join(facts, "node"), "apart")
-    others = placed.toDF(*[c if c == "signature" else f"other_{c}" for c in placed.columns])
-    rest = (placed.join(others, (placed["signature"] == others["signature"]) & (F.col("root") < F.col("other_root")) & may_be_similar(part, whole))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-    more = stored(similar_pairs(rest, sets, part, whole), "more_links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
-    placed = stored(members.join(groups, "node", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "members")
+    with temporary_tables(docs.sparkSession):
+        members = stored(describe_sets(docs, size), "sets")
+        shared = stored(shared_signatures(sign_sets(docs, size, part, whole)), "signatures")
+        stars = stored(shared.select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), "stars")
+        nodes = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
+        one_each = stored(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+                          .select("doc_id").distinct(), "candidates")
+
+        def keep_sets(batches):
+            for batch in slices(batches):
+                sets = [s for s in shingle_sets(batch.column("text"), size) if len(s)]
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array([set_key(s) for s in sets], dtype=np.uint64).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), signed(values)),
+                     pa.array([odd_slices(s) for s in sets], pa.list_(pa.int64()))],
+                    ["node", "shingles", "odd"])
+
+        sets = stored(docs.select("doc_id", "text").join(one_each, docs["doc_id"].eqNullSafe(one_each["doc_id"]), "left_semi")
+                      .select("text").mapInArrow(keep_sets, "node long, shingles array<long>, odd array<long>"), "shingles")
+        links = stored(similar_pairs(stars, sets, part, whole), "links")
+        groups = connected_components(links)
+        # Centers have been compared with all others of their signature.
+        placed = shared.select("signature", "node").join(groups, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
+        apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        facts = sets.select("node", F.size("shingles").alias("size"), "odd").dropDuplicates(["node"])
+        placed = stored(placed.join(apart.select("signature"), "signature").join(facts, "node"), "apart")
+        others = placed.toDF(*[c if c == "signature" else f"other_{c}" for c in placed.columns])
+        rest = (placed.join(others, (placed["signature"] == others["signature"]) & (F.col("root") < F.col("other_root")) & may_be_similar(part, whole))
+                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+        more = stored(similar_pairs(rest, sets, part, whole), "more_links")
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
+        placed = stored(members.join(groups, "node", "left")
+                        .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "members", keep=True)
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (placed.join(smallest, "root", "left")
             .select("doc_id", "n_shingles",

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.storage import stored, with_fields
+from revlens.llm.storage import stored, temporary_tables, with_fields
 from revlens.llm.words import Words, run_keys, signed, slices, split_words
 from revlens.sources.tables import read_table
 
@@ -187,10 +187,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 2:
         raise ValueError("a window must have at least two words")
-    anchors = stored(find_anchors(docs, window), "anchors")
-    recurring = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                 .where("low < high").select("anchor"))
-    marks = stored(anchors.join(recurring, "anchor").distinct(), "recurring_anchors")
+    with temporary_tables(docs.sparkSession):
+        anchors = stored(find_anchors(docs, window), "anchors")
+        recurring = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                     .where("low < high").select("anchor"))
+        marks = stored(anchors.join(recurring, "anchor").distinct(), "recurring_anchors", keep=True)
     of_doc = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list("anchor").alias("_anchors"))
     marked = docs.join(of_doc, docs["doc_id"] == of_doc["marked_id"], "left").drop("marked_id")
     marked = stored(marked, "marked_documents")

@@ -2,22 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revlens.session import run_dir
 
+# Folders that this process has written, by the table read from them, and those written inside each open scope.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
+
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks that were
     running, and later joins know the table's real size, so Spark broadcasts
-    it only when it is small.
+    it only when it is small. Inside :func:`temporary_tables` the table goes when the
+    block ends; with ``keep`` it outlives the innermost block.
     """
     path = run_dir(df.sparkSession, f"llm/{name}")
+    scopes = _scopes.get()[:-1] if keep else _scopes.get()
+    if scopes:
+        scopes[-1].append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned; do nothing for any other table."""
+    if path := _folders.pop(table, None):
+        _delete(table.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside this block when it ends, also by an error.
+
+    Nothing that is evaluated later may read them; what the block returns goes through ``stored`` with ``keep``.
+    """
+    made: list[str] = []
+    token = _scopes.set((*_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+        for path in made:
+            _delete(spark, path)
 
 
 def with_fields(df: DataFrame, **kinds: str) -> StructType:

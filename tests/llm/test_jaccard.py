@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from revlens.llm.jaccard import near_duplicates, signatures
+from revlens.llm.jaccard import may_be_similar, odd_slices, near_duplicates, signatures
 
 
 def sets_by_hand(rows, size):
@@ -67,3 +67,17 @@ def test_similar_sets_share_a_signature():
 
 def test_no_documents(docs_of):
     assert near_duplicates(docs_of([])).collect() == []
+
+
+def test_digests_rule_out_no_similar_pair(spark):
+    pick = np.random.default_rng(8)
+    rows = []
+    for n in (3, 31, 32, 60, 70, 500, 1000, 1100, 5000):  # on both sides of a change in the number of slices
+        a = pick.integers(0, 2**63, n, dtype=np.uint64)
+        for similarity in (.8, .85, .9):
+            b = np.concatenate([a, pick.integers(0, 2**63, int(n / similarity) - n, dtype=np.uint64)])
+            rows.append((n, odd_slices(a).tolist(), len(b), odd_slices(b).tolist(), True))
+        rows.append((n, odd_slices(a).tolist(), n, odd_slices(pick.integers(0, 2**63, n, dtype=np.uint64)).tolist(), False))
+    df = spark.createDataFrame(rows, "size int, odd array<long>, other_size int, other_odd array<long>, similar boolean")
+    found = df.select("similar", may_be_similar(4, 5).alias("may")).collect()
+    assert all(r.may for r in found if r.similar) and not any(r.may for r in found if not r.similar)
