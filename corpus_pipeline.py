@@ -1,7 +1,10 @@
 """Turn raw documents into packed training sequences.
 
-Each stage works on all that the stage before it kept. Its input and output are Parquet
-tables, so a run can be looked into, or taken up again, after any stage.
+Each stage works on all that the stage before it kept, and returns the columns of
+the documents; only packing returns pieces of token sequences. A null text counts as
+empty: no stage rejects it, and packing gives it its end token. Rows with a null or a repeated
+``doc_id`` are documents like others, but a decision on an id holds for all its rows, and
+none is ever taken on a null id. Other columns are carried along and may have any name.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from revlens.llm.labelled import labelled_sample
 from revlens.llm.leaks import leaked_items
 from revlens.llm.packing import pack_documents
 from revlens.llm.repeats import remove_repeats
-from revlens.llm.storage import stored
+from revlens.llm.storage import discard, stored
 from revlens.llm.toxicity import MOST_LABELLED, score_toxicity, train_toxicity
 from revlens.sources.tables import read_table
 
@@ -37,7 +40,7 @@ def bring_back(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, going by the labelled ones among them."""
+    """Drop documents that are more likely toxic than not, going by the labelled ones among them. A tie is rejected."""
     labels = read_table(spark, sf_dir, "labels")
     sample = stored(labelled_sample(docs, labels, "toxic", folds=1, held_out=-1, most=MOST_LABELLED), "toxicity_sample")
     scored = score_toxicity(set_aside(docs), train_toxicity(sample))
@@ -45,7 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
+    """Of each group of near copies keep the document with the smallest id. Texts without words are no copies of one another."""
     return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
 
 
@@ -76,8 +79,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents and return the packed pieces."""
+    """Apply all stages to the documents and return the packed pieces. What a stage wrote goes once the next one has used it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        before, docs = docs, stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        discard(before)
     return docs
