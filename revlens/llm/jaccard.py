@@ -188,6 +188,19 @@ def may_be_similar(part: int, whole: int) -> Column:
     return (smaller * whole >= (both - smaller) * part) & (F.coalesce(apart, F.lit(0)) * (whole + part) <= both * (whole - part))
 
 
+def still_apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of the rows ``signature``, ``node`` whose signature occurs in several groups, with each node's ``root``."""
+    placed = placed.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return placed.join(several.select("signature"), "signature")
+
+
+def candidates(placed: DataFrame, others: DataFrame, apart: Column, part: int, whole: int) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of sets that share a signature, are ``apart`` and may be similar."""
+    return (placed.join(others, (placed["signature"] == others["signature"]) & apart & may_be_similar(part, whole))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``part / whole`` of their ``size``-word n-grams.
 
@@ -199,7 +212,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
     alone has a null ``component_id``. Other columns are ignored.
 
     Equal sets are one node of the graph from the start. Sets that share a
-    signature are first compared with one of them. Only sets that this leaves
+    signature are first compared with one of them, then with another. Only sets that this leaves
     in different components are then compared with one another, and only where
     a short digest of their elements allows them to be similar, so a large
     group of near copies costs a comparison for each copy, not for each pair.
@@ -228,13 +241,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
         links = stored(similar_pairs(stars, sets, part, whole), "links")
         groups = connected_components(links)
         # Centers have been compared with all others of their signature.
-        placed = shared.select("signature", "node").join(groups, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
-        apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         facts = sets.select("node", F.size("shingles").alias("size"), "odd").dropDuplicates(["node"])
-        placed = stored(placed.join(apart.select("signature"), "signature").join(facts, "node"), "apart")
+        placed = stored(still_apart(shared.select("signature", "node"), groups).join(facts, "node"), "apart")
+        # Most sets that are left have a partner among many in a large group; one more center for each signature finds it.
+        center = placed.groupBy("signature").agg(F.min_by(F.struct("node", "root", "size", "odd"), F.xxhash64("signature", "node")).alias("x"))
+        center = center.select("signature", *[F.col(f"x.{c}").alias(f"other_{c}") for c in ("node", "root", "size", "odd")])
+        found = stored(similar_pairs(candidates(placed, center, F.col("root") != F.col("other_root"), part, whole), sets, part, whole), "second_links")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+            placed = stored(still_apart(placed.drop("root"), groups), "apart")
         others = placed.toDF(*[c if c == "signature" else f"other_{c}" for c in placed.columns])
-        rest = (placed.join(others, (placed["signature"] == others["signature"]) & (F.col("root") < F.col("other_root")) & may_be_similar(part, whole))
-                .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+        rest = candidates(placed, others, F.col("root") < F.col("other_root"), part, whole)
         more = stored(similar_pairs(rest, sets, part, whole), "more_links")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
