@@ -138,7 +138,10 @@ def run_keys(words: Words | np.ndarray, length: int) -> np.ndarray:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``limit`` bytes of text, or one longer text."""
+    """Cut record batches so that each holds about ``limit`` bytes of text, or one longer text.
+
+    When all are done, freed memory goes back to the system: Spark keeps the worker for other tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -147,6 +150,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(row + 1, int(np.searchsorted(total, total[row] + limit, side="right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def signed(x: np.ndarray) -> pa.Array:
