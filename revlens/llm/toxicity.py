@@ -134,11 +134,13 @@ def train_toxicity(sample: DataFrame) -> ToxicityModel:
         share = labels.mean() if len(labels) else 0.0
         return ToxicityModel(terms, np.zeros(0), float(np.log(share / (1 - share))) if 0 < share < 1 else (30.0 if share else -30.0))
     found = rows.column("sentence").combine_chunks()
-    doc = np.repeat(np.arange(len(labels)), found.value_lengths().to_numpy())
+    doc = np.repeat(np.arange(len(labels), dtype=np.int32), found.value_lengths().to_numpy())
     number = found.flatten().to_numpy()
-    span = int(number.max(initial=0)) + 1
-    pairs, sentence = np.unique(doc * span + number, return_inverse=True)
-    owner = pairs // span
+    # Terms come in the order of the texts, so a sentence's terms lie side by side.
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (number[1:] != number[:-1])
+    sentence, owner = np.cumsum(new, dtype=np.int32) - 1, doc[new]
+    del doc, number, new
     plain = rows.column("size").to_numpy() - np.bincount(owner, minlength=len(labels))
     term = rows.column("term").combine_chunks().flatten().to_numpy()
     return ToxicityModel(terms, *fit_noisy_or(labels, plain, owner, sentence, term, len(terms)))
