@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Sentiment values and their class ids, in class-id order.
 SENTIMENTS = (-1, 0, 1)
 CLASS_IDS = (0, 1, 2)
+STAR_RATINGS = (1, 2, 3, 4, 5)
 
 
 def _col(c) -> Column:

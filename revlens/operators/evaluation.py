@@ -37,6 +37,13 @@ def logits_to_predictions(df: DataFrame, keep: list[str], logits: str = "logits"
                      c["probability"].alias("probability"))
 
 
+def prediction_counts(label: str, classes: tuple[int, ...], predicted: str = "predicted_label") -> Column:
+    """Aggregate to an array with a struct for each class: how many rows have it, are predicted as it, and both."""
+    real, found = F.col(label), F.col(predicted)
+    return F.array(*[F.struct(F.lit(c).alias(label), F.count_if(real == c).alias("n_test"), F.count_if(found == c).alias("n_predicted"),
+                              F.count_if((real == c) & (found == c)).alias("n_correct")) for c in classes])
+
+
 def accuracy_by(df: DataFrame, keys: list[str], logits: str = "logits", label: str = "label_id") -> DataFrame:
     """Valid rows and the share predicted correctly, per group (null when none are valid)."""
     c = score_columns(logits, label)

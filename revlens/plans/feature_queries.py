@@ -1,5 +1,6 @@
-"""Preparing apparel reviews for a sentiment model and storing them as features.
+"""Preparing reviews for models: apparel reviews by sentiment, stored as features, and all reviews by star rating.
 
+For the sentiment model:
 Drop incomplete rows -> label sentiment and class id -> dense review ids ->
 balance the classes -> split 90/5/5 per class -> encode the kept reviews
 into 128 subword ids -> write the split folders -> append to the feature table.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.functions.labels import sentiment_to_class_id, to_sentiment
+from revlens.functions.labels import is_known_rating, sentiment_to_class_id, to_sentiment
 from revlens.operators import sampling
 from revlens.operators.text_features import DEFAULT_MAX_LEN, encode_text
 from revlens.plans.sentiment_queries import DATABASE, database_dir
@@ -130,3 +131,26 @@ def export_training_records(spark: SparkSession, data_dir: str, seed: int = 42,
         F.array(F.col("label_id").cast("bigint")).alias("label_ids"))
     records.write.partitionBy("split_type").parquet(root)
     return spark.read.schema(records.schema).parquet(root).select("input_ids", "input_mask", "segment_ids", "label_ids", "split_type")
+
+
+def balanced_ratings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Product reviews with a body and 1-5 stars, as many of each rating as the rarest one has, split 90/5/5 per rating.
+
+    Every delivered line counts, repeats included. Lines are ranked by what is returned of them, so lines that tie are alike.
+    """
+    rated = (read_table(spark, data_dir, "product_reviews").where(is_known_rating("star_rating") & F.col("review_body").isNotNull())
+             .select("review_id", "star_rating", "review_body"))
+    return sampling.balance_and_split(rated, ["star_rating"], rated.columns, SPLIT_FRACTIONS, seed)
+
+
+def prepare_star_rating_records(spark: SparkSession, data_dir: str, seed: int = 42, max_len: int = 64,
+                                output_dir: str | None = None) -> DataFrame:
+    """Training records of a star rating model: balanced reviews with the subword ids of their bodies.
+
+    Only reviews that are kept are tokenized. Writes a folder for each split and returns the records read back.
+    """
+    root = output_dir or run_dir(spark, "star_rating_records")
+    records = encode_text(balanced_ratings(spark, data_dir, seed), "review_body", max_len).select(
+        "review_id", "star_rating", "split_type", "input_ids", "input_mask", "segment_ids")
+    records.write.partitionBy("split_type").parquet(root)
+    return spark.read.schema(records.schema).parquet(root).select(*records.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.operators.models import TextSentimentModel
+from revlens.operators.models import TextClassifier
 from revlens.plans.model_queries import fit_text_classifier, score_requests
 from revlens.session import run_dir
 from revlens.sources.tables import stream_source
@@ -20,7 +20,7 @@ REQUEST_DDL = "request_id bigint, received_at timestamp, variant string, content
 REPLY_COLUMNS = ["request_id", "received_at", "status", "predicted_label", "probability", "reply"]
 
 
-def start_request_scoring(spark: SparkSession, model: TextSentimentModel, source: str, output: str,
+def start_request_scoring(spark: SparkSession, model: TextClassifier, source: str, output: str,
                           checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                           glob: str | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(REQUEST_DDL).format("parquet")

@@ -19,8 +19,8 @@ def test_text_classifier_beats_majority(spark, sf001, tmp_path):
     acc = sum(r.predicted_label == r.sentiment for r in rows) / len(rows)
     assert acc > _majority_share(rows, "sentiment")
     # The saved model reloads and predicts the same.
-    from revlens.operators.models import TextSentimentModel
-    again = TextSentimentModel.load(spark, str(tmp_path / "m"))
+    from revlens.operators.models import TextClassifier
+    again = TextClassifier.load(spark, str(tmp_path / "m"))
     df = spark.createDataFrame([(r.row_index,) for r in rows], "row_index long")
     texts = spark.read.parquet(f"{sf001}/clothing_reviews.parquet").join(df, "row_index")
     re_rows = {r.row_index: r.predicted_label for r in again.transform(texts, "review_text").collect()}
@@ -77,11 +77,11 @@ def test_score_product_reviews(spark, sf001):
 
 
 def test_scores_are_the_same_with_a_vocabulary_too_large_to_send(spark):
-    from revlens.operators.models import TextSentimentModel
+    from revlens.operators.models import TextClassifier
     texts = [("Great dress, I don't love it", 1), ("bad bad fit", -1), ("great fit", 1), ("it was ok", 0), (None, 1),
              ("", 0), ("bad dress it was", -1), ("great fit", 1), (None, 0)]
     df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(texts)], "id long, t string, s int")
-    model = TextSentimentModel.fit(df, "id", "t", "s")
+    model = TextClassifier.fit(df, "id", "t", "s")
     df = df.withColumnRenamed("id", "features")
     inside = sorted(map(tuple, model.transform(df, "t").collect()))
     model.known_tokens = None

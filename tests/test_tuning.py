@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml import Pipeline
 
-from revlens.operators.models import TextSentimentModel
+from revlens.operators.models import TextClassifier
 from revlens.operators.tuning import Setting, best_trial, draw_trials, random_search
 from revlens.plans.model_queries import tune_and_evaluate_model
 
@@ -54,4 +54,4 @@ def test_best_settings_are_evaluated_on_unseen_reviews(spark, sf001, tmp_path):
     assert len(trials) == 2 and {(r.trial_name, r.learning_rate, r.train_batch_size) for r in rows} == {best[:3]}
     report, = (open(tmp_path / "evaluation" / f).read() for f in os.listdir(tmp_path / "evaluation") if f.startswith("part"))
     assert json.loads(report)["metrics"]["accuracy"]["value"] == pytest.approx(sum(r.n_correct for r in rows) / n_test)
-    assert TextSentimentModel.load(spark, str(tmp_path / "model")).transform(texts.limit(3), "review_text").count() == 3
+    assert TextClassifier.load(spark, str(tmp_path / "model")).transform(texts.limit(3), "review_text").count() == 3
