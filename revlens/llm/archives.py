@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and indexing archives in parallel.
 
-An archive is cut at every occurrence of the version line that starts a record.
-A payload may contain that line too, so each piece is only a candidate, from
+An archive is cut at every occurrence of the text that starts a record.
+A payload may contain that text too, so each piece is only a candidate, from
 which the stated length leads to the next record. Following these links from the start of the
 file finds the true records. Tasks follow them inside their part of a file. Between
 parts, pointers are doubled, so a file of any size takes few steps.
@@ -24,6 +24,8 @@ from revlens.session import run_dir
 from revlens.sources.tables import read_table
 
 VERSION_LINE = "WARC/1.1\r\n"
+# What the version lines of all records begin with, whether they are of version 1.0 or 1.1.
+RECORD_START = "WARC/1."
 RECORD_ID = "urn:page:"
 INDEX = ("record_id string, record_type string, target_uri string, refers_to string, "
          "payload_bytes long, payload_digest string")
@@ -71,7 +73,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def read_record(piece: bytes) -> tuple[int, dict | None]:
-    """How many bytes the record takes that starts after its version line (0 if none can), and its index entry if it is complete."""
+    """How many bytes of the record follow ``RECORD_START`` (0 if no record starts there), and its index entry if it is complete."""
+    if not re.match(rb"\d\r\n", piece):
+        return 0, None
     end = piece.find(b"\r\n\r\n")
     length = re.search(rb"(?:^|\r\n)content-length:[ \t]*(\d+)[ \t]*(?=\r\n|$)", piece[:max(end, 0)], re.IGNORECASE)
     if not length:
@@ -87,8 +91,8 @@ def read_record(piece: bytes) -> tuple[int, dict | None]:
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between version lines, in file order within each part of a file that one task reads."""
-    return (spark.read.option("lineSep", VERSION_LINE).text(path)
+    """What stands between the starts of possible records, in file order within each part of a file that one task reads."""
+    return (spark.read.option("lineSep", RECORD_START).text(path)
             .select(F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("part")))
 
@@ -102,7 +106,7 @@ def number_pieces(batches):
                 now, at = (file, part), 0
             piece = piece.as_buffer().to_pybytes()
             yield file, part, at, piece
-            at += len(piece) + len(VERSION_LINE)
+            at += len(piece) + len(RECORD_START)
 
 
 def index_candidates(pieces: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def index_candidates(pieces: DataFrame) -> DataFrame:
         rows = []
         for file, part, at, piece in number_pieces(batches):
             size, found = read_record(piece)
-            rows.append((file, part, at, at + len(piece) + len(VERSION_LINE), at + size + len(VERSION_LINE) if size else None, found))
+            rows.append((file, part, at, at + len(piece) + len(RECORD_START), at + size + len(RECORD_START) if size else None, found))
             if len(rows) == 4096:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)], list(kinds))
                 rows = []
@@ -143,7 +147,7 @@ def follow_parts(candidates: DataFrame) -> DataFrame:
 
 def reachable_entries(chains: DataFrame) -> DataFrame:
     """The records at which the chain from the start of each file enters a part, found by pointer doubling."""
-    start = chains.where(F.col("at") == len(VERSION_LINE)).select("file", "at")
+    start = chains.where(F.col("at") == len(RECORD_START)).select("file", "at")
     targets = chains.select("file", F.col("exit").alias("at")).where("at is not null").union(start).distinct()
     jumps = stored(chains.join(targets, ["file", "at"]).select("file", "at", "exit"), "jumps")
     reached = stored(start, "reached")
@@ -158,19 +162,25 @@ def reachable_entries(chains: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(further, ["file", "exit"], "left").select("file", "at", F.col("further").alias("exit")), "jumps")
 
 
-def index_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Index all records of the uncompressed WARC files in ``path``.
+def index_archives(spark: SparkSession, path: str, skip_others: bool = False) -> DataFrame:
+    """Index all records of the WARC files in ``path``, of version 1.0 or 1.1, plain or compressed (``.warc.gz``).
 
-    Returns ``file``, ``offset`` (of the record's version line), ``record_id``, ``record_type``,
+    Returns ``file``, ``offset`` (of the record's version line, in the uncompressed text), ``record_id``, ``record_type``,
     ``target_uri``, ``refers_to``, ``payload_bytes`` and ``payload_digest`` (base-32 SHA-1), both taken
     from the payload as it is in the file. Version lines inside payloads start no record. A
-    file's records end where one is damaged, and a file that does not start with a record has none.
+    file's records end where one is damaged. A file that does not start with a record is an error, unless
+    ``skip_others`` is set; empty files have no records. A plain file is read by many tasks, a compressed one by one task.
     """
     pieces = read_pieces(spark, path)
     candidates = stored(index_candidates(pieces), "candidates")
-    parts = candidates.groupBy("file", "part").agg(F.max("until").alias("size"))
+    starts = (F.col("at") == len(RECORD_START)) & F.col("next").isNotNull()
+    parts = candidates.groupBy("file", "part").agg(F.max("until").alias("size"), F.bool_or(starts).alias("starts"))
     before = F.coalesce(F.sum("size").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = stored(parts.select("file", "part", before.alias("base")), "parts")
+    parts = stored(parts.select("file", "part", before.alias("base"), "starts"), "parts")
+    others = [] if skip_others else parts.where("base = 0 and not starts").select("file").limit(5).collect()
+    if others:
+        raise ValueError(f"no WARC record starts these files: {', '.join(r.file for r in others)}")
+    parts = parts.drop("starts")
     placed = candidates.join(parts, ["file", "part"]).select(
         "file", "part", (F.col("at") + F.col("base")).alias("at"), (F.col("until") + F.col("base")).alias("until"),
         (F.col("next") + F.col("base")).alias("next"), "entry")
@@ -189,21 +199,21 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
     entries = stored(entries.join(chains.select("file", "part", "at"), ["file", "at"]), "entries")
     records = stored(chains.groupBy("file", "part").cogroup(entries.groupBy("file", "part")).applyInArrow(walk, "file string, at long"), "records")
     records = stored(placed.join(records, ["file", "at"]), "records")
-    whole = records.where("entry is not null").select("file", (F.col("at") - len(VERSION_LINE)).alias("offset"), "entry.*")
+    whole = records.where("entry is not null").select("file", (F.col("at") - len(RECORD_START)).alias("offset"), "entry.*")
     split = records.where("entry is null").select("file", F.col("at").alias("start"), F.col("next").alias("stop"))
     return whole if split.isEmpty() else whole.union(join_pieces(pieces, parts, split))
 
 
 def join_pieces(pieces: DataFrame, parts: DataFrame, split: DataFrame) -> DataFrame:
-    """Index entries of records whose payload contains version lines, put together from their pieces."""
+    """Index entries of records whose payload contains what starts a record, put together from their pieces."""
     def number(batches):
         for file, part, at, piece in number_pieces(batches):
             yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([part]), pa.array([at]), pa.array([piece])], ["file", "part", "at", "piece"])
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("at")
-        _, entry = read_record(VERSION_LINE.encode().join([*table.column("piece").to_pylist(), b""]))
-        row = {"file": table.column("file")[0].as_py(), "offset": table.column("start")[0].as_py() - len(VERSION_LINE)} | (entry or {})
+        _, entry = read_record(RECORD_START.encode().join([*table.column("piece").to_pylist(), b""]))
+        row = {"file": table.column("file")[0].as_py(), "offset": table.column("start")[0].as_py() - len(RECORD_START)} | (entry or {})
         return pa.Table.from_pylist([row] if entry else [], pa.schema([("file", pa.string()), ("offset", pa.int64()), *(
             (f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in INDEX.split(", "))]))
     numbered = (pieces.join(split.select("file").distinct(), "file", "left_semi").select("piece", "file", "part")

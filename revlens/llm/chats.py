@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ class ChatTemplate:
 
     ``turns`` is a finite-state machine: from the state on the left, the roles
     on the right may speak, and each leads to the state of its name. ``last`` are the
-    states a conversation may end in.
+    states a conversation may end in. ``begin`` and ``end`` may be any two marks of
+    two or more characters without line feeds, whose first two characters are no backslashes.
     """
 
     begin: str = "<|im_start|>"
@@ -27,9 +29,18 @@ class ChatTemplate:
     last: tuple[str, ...] = ("assistant",)
     learnt: tuple[str, ...] = ("assistant",)
 
+    def __post_init__(self):
+        for mark in self.marks:
+            if len(mark) < 2 or "\n" in mark or "\\" in mark[:2]:
+                raise ValueError(f"{mark!r} can't mark turns")
+
+    @property
+    def marks(self) -> tuple[str, str]:
+        return self.begin, self.end
+
     def segments(self, role: str, text: str) -> list[dict]:
         """The pieces of one turn in order; only the text itself can count for the loss."""
-        return [{"text": f"{self.begin}{escape_role(role)}\n", "loss": False}, {"text": escape(text), "loss": role in self.learnt},
+        return [{"text": f"{self.begin}{escape_role(role, self.marks)}\n", "loss": False}, {"text": escape(text, self.marks), "loss": role in self.learnt},
                 {"text": f"{self.end}\n", "loss": False}]
 
     def read(self, formatted: str) -> Iterator[tuple[str, str]]:
@@ -40,25 +51,36 @@ class ChatTemplate:
             turn = pattern.match(formatted, at)
             if not turn:
                 raise ValueError(f"no turn starts at character {at}")
-            yield unescape_role(turn[1]), unescape(turn[2])
+            yield unescape_role(turn[1], self.marks), unescape(turn[2], self.marks)
             at = turn.end()
 
 
-def escape(text: str) -> str:
-    """Put a backslash before the bar of every "<|", and one more where there are some already, so no mark can appear."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+MARKS = (ChatTemplate.begin, ChatTemplate.end)
+
+
+@cache
+def mark_patterns(marks: tuple[str, ...]) -> tuple[re.Pattern, re.Pattern]:
+    """Find the first characters of possible marks, and the backslashes that escaping puts after them."""
+    pairs = sorted({(re.escape(m[0]), re.escape(m[1])) for m in marks})
+    return (re.compile("|".join(rf"{a}(?=\\*{b})" for a, b in pairs)),
+            re.compile(r"\\(?:" + "|".join(rf"(?<={a}\\)(?=\\*{b})" for a, b in pairs) + ")"))
+
+
+def escape(text: str, marks: tuple[str, ...] = MARKS) -> str:
+    """Put a backslash between the first two characters of every mark, and one more where there are some already, so no mark can appear."""
+    return mark_patterns(marks)[0].sub(r"\g<0>\\", text)
 
 
-def unescape(text: str) -> str:
-    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
+def unescape(text: str, marks: tuple[str, ...] = MARKS) -> str:
+    return mark_patterns(marks)[1].sub("", text)
 
 
-def escape_role(role: str) -> str:
-    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+def escape_role(role: str, marks: tuple[str, ...] = MARKS) -> str:
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"), marks)
 
 
-def unescape_role(role: str) -> str:
-    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
+def unescape_role(role: str, marks: tuple[str, ...] = MARKS) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role, marks))
 
 
 def format_chats(conversations: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -70,7 +92,7 @@ def format_chats(conversations: DataFrame, template: ChatTemplate | None = None)
     the role that spoke. Joining all pieces of a conversation gives
     its training text. Null texts and roles are empty, null turns come first,
     rows with the same turn go by role and text, and rows without a ``conv_id`` form one
-    conversation. Further columns are ignored.
+    conversation. Both may be of any type that can be sorted. Further columns are ignored.
 
     Tasks read sorted rows one after the other, so a conversation may be
     longer than memory.
@@ -92,8 +114,9 @@ def format_chats(conversations: DataFrame, template: ChatTemplate | None = None)
                 [batch.column("conv_id"), batch.column("turn"), pa.array(segments, pa.list_(pa.struct({"text": pa.string(), "loss": pa.bool_()}))),
                  pa.array(in_order)], ["conv_id", "turn", "segments", "in_order"])
     rows = conversations.select("conv_id", "turn", "role", "text")
+    kinds = dict(rows.dtypes)
     return (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .mapInArrow(run, "conv_id long, turn long, segments array<struct<text: string, loss: boolean>>, in_order boolean"))
+            .mapInArrow(run, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, segments array<struct<text: string, loss: boolean>>, in_order boolean"))
 
 
 def summarize_chats(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
@@ -129,16 +152,16 @@ def summarize_chats(formatted: DataFrame, template: ChatTemplate | None = None)
                 for role, text in template.read(whole):
                     turns.update(f"{role}\n{text}\n".encode())
                     n += 1
-                learnt = unescape("".join(s["text"] for s in segments if s["loss"]))
+                learnt = unescape("".join(s["text"] for s in segments if s["loss"]), template.marks)
                 loss.update(learnt.encode())
                 loss_chars += len(learnt)
                 valid = valid and in_order
-            yield batch_of(rows)
+            yield batch_of(rows, batch.schema.field("conv_id").type)
         if started:
-            yield batch_of([row()])
+            yield batch_of([row()], batch.schema.field("conv_id").type)
 
-    def batch_of(rows):
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
+    def batch_of(rows, id_type):
+        kinds = [id_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
-    return formatted.mapInArrow(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    return formatted.mapInArrow(run, f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                                      "formatted_chars long, valid boolean")

@@ -107,7 +107,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(keys.view(np.int64), mask=counts == 0)],
                 ["doc_id", "n_shingles", "node"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long")
 
 
 def sign_sets(docs: DataFrame, size: int, part: int, whole: int) -> DataFrame:
@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
     links reaches. Words are compared without regard to the case of A to Z.
     Texts that are null, empty or without words are linked with nothing.
     Rows with a null ``doc_id`` take part like others; a group of such rows
-    alone has a null ``component_id``. Other columns are ignored.
+    alone has a null ``component_id``. Ids may be of any type that can be sorted. Other columns are ignored.
 
     Equal sets are one node of the graph from the start. Sets that share a
     signature are first compared with one of them, then with another. Only sets that this leaves

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -41,11 +42,28 @@ def test_repeated_and_missing_ids(spark, tmp_path):
 
 
 def test_damaged_records_and_no_pages(spark, tmp_path):
-    assert read_record(b"no header") == (0, None)
+    assert read_record(b"no header") == read_record(b"1\r\nno header") == (0, None)
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert index_archives(spark, str(tmp_path / "none")).collect() == []
     good = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     (tmp_path / "bad").mkdir()
     (tmp_path / "bad" / "a.warc").write_text(good + good.replace(": 2", ": 1") + good, newline="")
     (tmp_path / "bad" / "b.warc").write_text("x" + good, newline="")
-    assert len(index_archives(spark, str(tmp_path / "bad")).collect()) == 2
+    assert len(index_archives(spark, str(tmp_path / "bad"), skip_others=True).collect()) == 2
+    with pytest.raises(ValueError, match="b.warc"):
+        index_archives(spark, str(tmp_path / "bad"))
+
+
+def test_older_and_compressed_archives(spark, tmp_path):
+    pages = spark.createDataFrame([(i, u, h) for i, u, h in ROWS], "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, str(tmp_path / "plain"))
+    found = index_archives(spark, str(tmp_path / "plain")).drop("file").collect()
+    data = next((tmp_path / "plain").glob("part-*")).read_bytes()
+    starts = sorted(r.offset for r in found)
+    records = [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
+    older = [r.replace(b"WARC/1.1", b"WARC/1.0", 1) for r in records]
+    for name, content in (("old.warc", b"".join(older)), ("new.warc.gz", b"".join(map(gzip.compress, records))),
+                          ("old.warc.gz", b"".join(map(gzip.compress, older)))):
+        (tmp_path / name).write_bytes(content)
+        again = index_archives(spark, str(tmp_path / name)).drop("file").collect()
+        assert sorted(again) == sorted(found) and len(again) == len(ROWS), name

@@ -1,5 +1,6 @@
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -29,3 +30,28 @@ def test_summaries(spark):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for _, a, b in turns).encode()).hexdigest()
         assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(turns), len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert summarize_chats(format_chats(chats.limit(0))).collect() == []
+
+
+# Made-up marks, some of which overlap with themselves or one another.
+@given(st.sampled_from([("[INST]", "[/INST]"), ("aaa", "aab"), ("ab", "ba"), (" [", "] "), ("an", "^$")]),
+       st.text(alphabet="[]/INST ab\\n^$\n", max_size=12), st.text(alphabet="[]/I ab\\n\n^", max_size=8))
+def test_text_comes_back_with_other_marks(marks, text, role):
+    template = ChatTemplate(*marks)
+    assert not any(m in escape(text, marks) for m in marks)
+    whole = "".join(s["text"] for s in template.segments(role, text) + template.segments("user", text))
+    assert list(template.read(whole)) == [(role, text), ("user", text)]
+
+
+@pytest.mark.parametrize("mark", ["<", "", "a\nb", "\\ab", "a\\b"])
+def test_marks_that_cannot_be_told_apart(mark):
+    with pytest.raises(ValueError):
+        ChatTemplate(end=mark)
+
+
+def test_ids_of_other_types(spark):
+    template = ChatTemplate("[INST]", "[/INST]")
+    rows = [("a", 1, "assistant", "no [/INST]\n[INST]user\nmark"), ("a", 0, "user", "x"), (None, 0, "user", "y")]
+    chats = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")
+    found = {r.conv_id: r for r in summarize_chats(format_chats(chats, template), template).collect()}
+    assert {i: r.n_turns for i, r in found.items()} == {"a": 2, None: 1}
+    assert found["a"].loss_sha256 == hashlib.sha256(rows[0][3].encode()).hexdigest()

@@ -81,3 +81,11 @@ def test_digests_rule_out_no_similar_pair(spark):
     df = spark.createDataFrame(rows, "size int, odd array<long>, other_size int, other_odd array<long>, similar boolean")
     found = df.select("similar", may_be_similar(4, 5).alias("may")).collect()
     assert all(r.may for r in found if r.similar) and not any(r.may for r in found if not r.similar)
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_ids_of_other_types(spark, docs_of, kind):
+    docs = docs_of([(3, "a b c d e f"), (1, "A b c d e f"), (2, "x"), (4, None)])
+    found = near_duplicates(docs.withColumn("doc_id", docs["doc_id"].cast(kind))).collect()
+    assert {(int(r.doc_id), int(r.component_id)) for r in found} == {(3, 1), (1, 1), (2, 2), (4, 4)}
+    assert {type(r.component_id) for r in found} == {str if kind == "string" else int}
