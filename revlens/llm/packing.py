@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, end_id: int = 0, tokeniz
             of = np.searchsorted(ends, low, side="right")
             into = np.searchsorted(cuts, low, side="right")
             begins = np.concatenate([[0], ends[:-1]])
-            starts = np.concatenate([[0], cuts[:-1]])
+            starts = np.array([0, *cuts[:-1]])
             data = ids.tobytes()
             before, tokens = (np.array([x[k] for x in held], dtype=np.int64) for k in (2, 3))
             yield pa.RecordBatch.from_arrays(

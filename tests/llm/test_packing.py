@@ -66,3 +66,11 @@ def test_pieces_hold_every_id_once(docs_of):
 
 def test_no_documents(docs_of):
     assert pack_documents(docs_of([])).collect() == []
+
+
+def test_what_is_left_fits_one_sequence(docs_of):
+    # The first is packed before the task's end, which leaves less than one sequence.
+    for text in ("word " * 1_100_000, "a"):
+        found = sorted(pack_documents(docs_of([(1, text)], 1), length=64).collect(), key=lambda r: r.start)
+        assert sum(r.length for r in found) == found[0].doc_tokens == len(plain_ids(text)) + 1
+        assert {type(r.offset) for r in found} == {int}
