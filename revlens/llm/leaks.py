@@ -25,7 +25,7 @@ ALIGNED_AT_ONCE = 512
 class Items:
     """A block of test items: their words, and for each seed (sorted by key) its item and its place there."""
 
-    ids: list[int]
+    ids: pa.Array
     words: list[np.ndarray]
     keys: np.ndarray
     item: np.ndarray
@@ -52,7 +52,7 @@ def read_items(table: pa.Table) -> Items:
     keys = run_keys(words, SEED_WORDS)[starts] if len(starts) else np.zeros(0, np.uint64)
     item = words.text_of_word()[starts]
     order = np.argsort(keys, kind="stable")
-    return Items(table.column("item_id").to_pylist(), [words.key[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)],
+    return Items(table.column("item_id").combine_chunks(), [words.key[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)],
                  keys[order], item[order], (starts - words.first[item])[order])
 
 
@@ -114,19 +114,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
 
     Items go to the tasks in blocks of bounded size, and documents are never
     shuffled. Items of fewer than three words, null texts and rows without an
-    id match nothing. Further columns are ignored.
+    id match nothing. Ids may have any type. Further columns are ignored.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     found = None
     for block in range(blocks):
-        part = leaks_of_block(docs, read_items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()), least_score)
+        some = read_items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow())
+        part = leaks_of_block(docs, some, dict(items.dtypes)["item_id"], least_score)
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def leaks_of_block(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
+def leaks_of_block(docs: DataFrame, items: Items, item_type: str, least_score: float) -> DataFrame:
     def count(batches):
         total = np.zeros(len(items.keys), dtype=np.int64)
         for batch in slices(batches):
@@ -151,9 +152,9 @@ def leaks_of_block(docs: DataFrame, items: Items, least_score: float) -> DataFra
             scores = align_regions(rare, words, regions)
             good = np.flatnonzero(scores >= least_score)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(regions[good, 0])), pa.array([rare.ids[i] for i in regions[good, 1]], pa.int64()),
+                [batch.column("doc_id").take(pa.array(regions[good, 0])), rare.ids.take(pa.array(regions[good, 1])),
                  pa.array(scores[good])], ["doc_id", "item_id", "score"])
-    return docs.mapInArrow(match, "doc_id long, item_id long, score double")
+    return docs.mapInArrow(match, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, score double")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

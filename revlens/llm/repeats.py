@@ -11,6 +11,8 @@ automaton, and streams its documents through it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ SHARD_CHARS = 12_000_000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def id_type(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
 def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each whole window of one text starts, and the smallest phrase key in it."""
     least = run_keys(words, min(ANCHOR_WORDS, window))
@@ -49,7 +55,7 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
             new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
             yield pa.RecordBatch.from_arrays([signed(anchors[new]), batch.column("doc_id").take(pa.array(rows[new]))],
                                              ["anchor", "doc_id"])
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, f"anchor long, doc_id {id_type(docs)}")
 
 
 def suspect_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -68,7 +74,7 @@ def suspect_windows(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [signed(keys[starts[keep]]), batch.column("doc_id").take(pa.array(rows)),
                  pa.array((starts[keep] - words.first[rows]).astype(np.int32))], ["window", "doc_id", "place"])
-    return docs.select("doc_id", "text", "anchors").mapInArrow(run, "window long, doc_id long, place int")
+    return docs.select("doc_id", "text", "anchors").mapInArrow(run, f"window long, doc_id {id_type(docs)}, place int")
 
 
 def cut_passages(sources: DataFrame, window: int) -> DataFrame:
@@ -94,10 +100,10 @@ def cut_passages(sources: DataFrame, window: int) -> DataFrame:
                 [signed(np.array(anchors_found, np.uint64)), batch.column("doc_id").take(pa.array(rows, pa.int64())),
                  pa.array(np.array(places_found, np.int64)), pa.array(found, pa.binary())], ["anchor", "source_id", "place", "passage"])
     return (sources.select("doc_id", "text", "places")
-            .mapInArrow(run, "anchor long, source_id long, place long, passage binary"))
+            .mapInArrow(run, f"anchor long, source_id {id_type(sources)}, place long, passage binary"))
 
 
-def join_overlaps(known: pa.Table) -> tuple[list[int], list[np.ndarray]]:
+def join_overlaps(known: pa.Table) -> tuple[list, list[np.ndarray]]:
     """Put passages of one document that overlap together again."""
     known = known.sort_by([("source_id", "ascending"), ("place", "ascending")])
     sources, passages, end = [], [], 0
@@ -122,8 +128,10 @@ class PassageFinder:
     that it finds are then compared in full.
     """
 
-    def __init__(self, sources: list[int], passages: list[np.ndarray], window: int):
+    def __init__(self, sources: list, passages: list[np.ndarray], window: int):
         self.window, self.phrase = window, window // 2
+        self.sources = sorted(set(sources))
+        rank = {source: i for i, source in enumerate(self.sources)}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for source, words in zip(sources, passages, strict=True):
@@ -131,7 +139,7 @@ class PassageFinder:
             for k in range(0, len(short) - self.phrase + 1, self.phrase):
                 self.automaton.add_word(tuple(short[k: k + self.phrase]))
             keys.append(run_keys(words, window))
-            owners.append(np.full(len(keys[-1]), source))
+            owners.append(np.full(len(keys[-1]), rank[source]))
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.lexsort((owners, keys))
         self.keys, self.owners = keys[order], owners[order]
@@ -141,7 +149,7 @@ class PassageFinder:
     def short(words: np.ndarray) -> list[int]:
         return (words & np.uint64(0xFFFFFFFF)).tolist()
 
-    def repeated(self, words: np.ndarray, doc_id: int) -> np.ndarray:
+    def repeated(self, words: np.ndarray, doc_id) -> np.ndarray:
         """Which words lie in a window that a document with a smaller id has too."""
         covered = np.zeros(len(words) + 1, dtype=np.int64)
         if len(words) < self.window or not len(self.keys):
@@ -155,7 +163,7 @@ class PassageFinder:
             starts = np.flatnonzero(np.cumsum(near)[: len(words) - self.window + 1])
             keys = run_keys(words, self.window)[starts]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            starts = starts[(self.keys[at] == keys) & (self.owners[at] < doc_id)]
+            starts = starts[(self.keys[at] == keys) & (self.owners[at] < bisect_left(self.sources, doc_id))]
             covered[starts] += 1
             covered[starts + self.window] -= 1
         return np.cumsum(covered)[:-1] > 0
@@ -179,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Each word is removed that lies in some run of ``window`` consecutive words
     which also occurs in an earlier document as it was delivered. Words are
-    compared exactly. Returns all columns of ``docs`` with ``text`` cleaned,
+    compared exactly, and ids may have any type with an order. Returns all columns of ``docs`` with ``text`` cleaned,
     ``n_words`` (before) and ``n_removed``. Documents without repeats keep their text
     unchanged, null stays null, and a fully repeated text becomes empty. Rows
     with a null ``doc_id`` come back unchanged and are not compared, and rows
@@ -192,9 +200,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         recurring = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                      .where("low < high").select("anchor"))
         marks = stored(anchors.join(recurring, "anchor").distinct(), "recurring_anchors", keep=True)
-    of_doc = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list("anchor").alias("_anchors"))
-    marked = docs.join(of_doc, docs["doc_id"] == of_doc["marked_id"], "left").drop("marked_id")
-    marked = stored(marked, "marked_documents")
+    of_doc = marks.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
+    marked = stored(docs.join(of_doc, "doc_id", "left"), "marked_documents")
     suspects = marked.where("_anchors is not null")
 
     plain = suspects.select("doc_id", "text", F.col("_anchors").alias("anchors"))

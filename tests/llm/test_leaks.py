@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from revlens.llm import leaks
 from revlens.llm.leaks import align, leaked_items
@@ -48,3 +49,10 @@ def test_copies_and_edited_copies_are_found(spark, docs_of, monkeypatch):
         found = leaked_items(docs_of(rows), benchmark).collect()
         assert {(r.doc_id, r.item_id) for r in found} == expected | {(503, 0)} and len(found) == len(expected) + 1
     assert leaked_items(docs_of([]), benchmark).collect() == [] == leaked_items(docs_of(rows), benchmark.limit(0)).collect()
+
+
+def test_ids_of_any_type(spark, docs_of):
+    text = "which of these seven rivers flows north through the old town"
+    docs = docs_of([(1, f"before {text} after"), (2, "nothing of the kind is said here")]).withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    benchmark = spark.createDataFrame([("q1", text), ("q2", "an item that no document has in it")], "item_id string, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in leaked_items(docs, benchmark).collect()] == [("d1", "q1", 1.0)]

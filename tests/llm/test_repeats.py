@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.llm import repeats
 from revlens.llm.repeats import remove_repeats
@@ -61,3 +62,23 @@ def test_kept_words_match_plain_comparison(docs_of, monkeypatch, seed, window, s
 
 def test_no_documents(docs_of):
     assert remove_repeats(docs_of([])).collect() == []
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_ids_of_any_type_and_clashing_names(docs_of, kind):
+    rows = made_up_rows(4, 12)
+    docs = docs_of(rows).withColumn("doc_id", F.col("doc_id").cast(kind)).withColumnRenamed("source", "marked_id")
+    found = remove_repeats(docs, 12)
+    assert found.columns == ["doc_id", "text", "lang", "marked_id", "n_chars", "n_words", "n_removed"]
+    typed = [(i if i is None or kind == "int" else str(i), text) for i, text in rows]
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found.collect()), key=str) == kept_by_hand(typed, 12)
+
+
+def test_phrase_that_most_documents_share_and_a_very_long_text(docs_of):
+    pick = random.Random(5)
+    own = [[f"v{pick.randrange(5000)}" for _ in range(60)] for _ in range(200)]
+    notice = [f"notice{k}" for k in range(55)]
+    rows = [(i, " ".join(w + notice if i % 3 else w)) for i, w in enumerate(own)]
+    rows.append((999, " ".join(w for text in own for w in text * 15)))
+    found = remove_repeats(docs_of(rows)).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found), key=str) == kept_by_hand(rows, 50)
