@@ -15,6 +15,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, MapType, StructType, TimestampType
 
 from revlens.sources.tables import read_existing
 
@@ -193,39 +194,44 @@ NUMERIC_TYPES = ("int", "bigint", "smallint", "tinyint", "double", "float")
 
 
 def short_value(df: DataFrame, name: str) -> Column:
-    """The column itself, or for text a value of at most 32 bytes that differs where the text does.
+    """The column's value as at most 32 bytes that differ exactly where the values do; null stays null.
 
-    Texts of 32 bytes or more become their SHA-256 digest, so that counting
+    Values of 32 bytes or more become their SHA-256 digest, so that counting
     distinct values does not shuffle long texts.
     """
-    ref = F.col(f"`{name}`")
-    if df.schema[name].dataType.simpleString() != "string":
-        return ref
-    return F.when(F.octet_length(ref) < 32, ref.cast("binary")).otherwise(F.unhex(F.sha2(ref, 256)))
+    ref, kind = F.col(f"`{name}`"), df.schema[name].dataType
+    if isinstance(kind, TimestampType):
+        ref = F.unix_micros(ref)  # as text it would depend on the session's time zone
+    elif isinstance(kind, (FloatType, DoubleType)):
+        ref = ref + F.lit(0).cast(kind)  # zero has one sign
+    elif isinstance(kind, (ArrayType, MapType, StructType)):
+        ref = F.when(ref.isNotNull(), F.to_json(F.struct(ref)))
+    data = ref if isinstance(kind, BinaryType) else ref.cast("string").cast("binary")
+    return F.when(F.octet_length(data) < 32, data).otherwise(F.unhex(F.sha2(data, 256)))
+
+
+def distinct_values(df: DataFrame) -> DataFrame:
+    """For each column with values its ``place`` in the table, ``n_values`` (not null) and ``n_distinct``.
+
+    Each value is a narrow row of its own while values are grouped, so a task
+    needs memory for the values it holds and not for a whole row of columns each.
+    """
+    values = F.posexplode(F.array(*[short_value(df, c) for c in df.columns])).alias("place", "value")
+    return (df.select(values).where("value is not null").groupBy("place", "value").agg(F.count("*").alias("n"))
+            .groupBy("place").agg(F.sum("n").alias("n_values"), F.count("*").alias("n_distinct")))
 
 
 def profile(df: DataFrame, numeric: list[str] | None = None) -> DataFrame:
-    """Rows, nulls, exact distinct non-null values and (for numeric columns) min, max, mean.
-
-    One aggregation for all columns; Spark evaluates the distinct counts
-    together by expanding each row once per column.
-    """
-    cols = df.columns
+    """Rows, nulls, exact distinct non-null values and (for numeric columns) min, max, mean."""
     nums = set(numeric if numeric is not None else
                [f.name for f in df.schema.fields if f.dataType.simpleString() in NUMERIC_TYPES])
-    aggs = [_rows().alias("_n")]
-    for i, c in enumerate(cols):
-        ref = F.col(f"`{c}`")
-        aggs += [F.count(ref).alias(f"_c{i}"), F.count_distinct(short_value(df, c)).alias(f"_d{i}")]
-        if c in nums:
-            aggs += [F.min(ref).cast("double").alias(f"_lo{i}"), F.max(ref).cast("double").alias(f"_hi{i}"),
-                     F.avg(ref).cast("double").alias(f"_mu{i}")]
     none = F.lit(None).cast("double")
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_n").alias("n_rows"),
-                              (F.col("_n") - F.col(f"_c{i}")).alias("n_nulls"),
-                              F.col(f"_d{i}").alias("n_distinct"),
-                              (F.col(f"_lo{i}") if c in nums else none).alias("min_value"),
-                              (F.col(f"_hi{i}") if c in nums else none).alias("max_value"),
-                              (F.col(f"_mu{i}") if c in nums else none).alias("mean"))
-                     for i, c in enumerate(cols)])
-    return df.agg(*aggs).select(F.inline(rows))
+    rows = []
+    for i, c in enumerate(df.columns):
+        low, high, mean = [f(F.col(f"`{c}`")).cast("double") if c in nums else none for f in (F.min, F.max, F.avg)]
+        rows.append(F.struct(F.lit(i).alias("place"), F.lit(c).alias("column_name"), _rows().alias("n_rows"),
+                             low.alias("min_value"), high.alias("max_value"), mean.alias("mean")))
+    known = F.coalesce("n_values", F.lit(0))
+    return (df.agg(F.array(*rows).alias("_columns")).select(F.inline("_columns")).join(distinct_values(df), "place", "left")
+            .select("column_name", "n_rows", (F.col("n_rows") - known).alias("n_nulls"),
+                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"), "min_value", "max_value", "mean"))

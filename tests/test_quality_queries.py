@@ -73,3 +73,14 @@ def test_metrics_beside_their_last_values(spark, odd, tmp_path):
     assert check(1546300800000, last).keys() == first.keys()
     assert spark.read.parquet(path).count() == stored
     check(1546300800001, first)
+
+
+def test_profile_groups_values_as_narrow_rows(spark):
+    from datetime import datetime
+    from revlens.operators import quality as dq
+    rows = [(0.0, datetime(2020, 1, 1), ["a", "b"], b"x"), (-0.0, datetime(2020, 1, 2), ["a, b"], b"x" * 40), (float("nan"), None, None, None),
+            (float("nan"), None, ["a", "b"], b"x" * 40)]
+    found = dq.profile(spark.createDataFrame(rows, "d double, t timestamp, a array<string>, b binary"))
+    assert {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct) for r in found.collect()} == {"d": (4, 0, 2), "t": (4, 2, 2), "a": (4, 1, 2), "b": (4, 1, 2)}
+    # Rows expanded to all columns would make the memory of a task grow with the number of columns.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
