@@ -2,18 +2,14 @@
 
 A passage that two documents share contains the same rarest-looking short
 phrase (the one with the smallest key) in each of its windows. These anchors
-find the documents that may repeat something. Shared windows are confirmed and
-joined to passages, each kept once, from the first document that has it.
-Documents are then dealt to shards of bounded size. Each shard gets the passages
-that its documents may contain, compiles their phrases into one Aho-Corasick
-automaton, and streams its documents through it.
+find the documents that may repeat something, and the windows in them that are
+worth comparing. A window is repeated in every document but the first that has
+it. Each document then gets the places of its own repeated windows and loses
+their words, so no task needs more than a few texts at a time.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +20,8 @@ from revlens.llm.words import Words, run_keys, signed, slices, split_words
 from revlens.sources.tables import read_table
 
 ANCHOR_WORDS = 8
-SHARD_CHARS = 12_000_000
+# Texts lose their repeated words in shards of about so many characters.
+SHARD_CHARS = 2_000_000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,7 +56,7 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def suspect_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Keys and places of the windows whose anchor is among the document's recurring ``anchors``."""
+    """Keys and places of the windows whose anchor is among the recurring ``_anchors`` of their row."""
     def run(batches):
         for batch in slices(batches):
             words = split_words(batch.column("text"))
@@ -67,106 +64,24 @@ def suspect_windows(docs: DataFrame, window: int) -> DataFrame:
             keys = run_keys(words, window)
             edges = np.searchsorted(starts, words.first)
             keep = np.zeros(len(starts), dtype=bool)
-            for row, known in enumerate(batch.column("anchors")):
+            for row, known in enumerate(batch.column("_anchors")):
                 part = slice(edges[row], edges[row + 1])
                 keep[part] = np.isin(anchors[part], known.values.to_numpy().view(np.uint64))
             rows = words.text_of_word()[starts[keep]]
+            at = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
-                [signed(keys[starts[keep]]), batch.column("doc_id").take(pa.array(rows)),
-                 pa.array((starts[keep] - words.first[rows]).astype(np.int32))], ["window", "doc_id", "place"])
-    return docs.select("doc_id", "text", "anchors").mapInArrow(run, f"window long, doc_id {id_type(docs)}, place int")
-
+                [signed(keys[starts[keep]]), batch.column("doc_id").take(at), batch.column("_row").take(at),
+                 pa.array((starts[keep] - words.first[rows]).astype(np.int32))], ["window", "doc_id", "_row", "place"])
+    return (docs.select("doc_id", "_row", "text", "_anchors")
+            .mapInArrow(run, f"window long, doc_id {id_type(docs)}, _row long, place int"))
 
-def cut_passages(sources: DataFrame, window: int) -> DataFrame:
-    """The words of windows that follow each other and have the same anchor, with the place where they start."""
-    def run(batches):
-        for batch in slices(batches):
-            words = split_words(batch.column("text"))
-            starts, anchors = window_anchors(words, window)
-            edges = np.searchsorted(starts, words.first)
-            rows, found, places_found, anchors_found = [], [], [], []
-            for row, places in enumerate(batch.column("places")):
-                keys = words.key[words.first[row]: words.first[row + 1]]
-                own = anchors[edges[row]: edges[row + 1]]
-                places = np.unique(places.values.to_numpy())
-                places = places[places < len(own)]
-                new = np.flatnonzero((np.diff(places) > 1) | (np.diff(own[places].view(np.int64)) != 0)) + 1
-                for part in np.split(places, new) if len(places) else []:
-                    rows.append(row)
-                    places_found.append(part[0])
-                    anchors_found.append(own[part[0]])
-                    found.append(keys[part[0]: part[-1] + window].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [signed(np.array(anchors_found, np.uint64)), batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                 pa.array(np.array(places_found, np.int64)), pa.array(found, pa.binary())], ["anchor", "source_id", "place", "passage"])
-    return (sources.select("doc_id", "text", "places")
-            .mapInArrow(run, f"anchor long, source_id {id_type(sources)}, place long, passage binary"))
-
-
-def join_overlaps(known: pa.Table) -> tuple[list, list[np.ndarray]]:
-    """Put passages of one document that overlap together again."""
-    known = known.sort_by([("source_id", "ascending"), ("place", "ascending")])
-    sources, passages, end = [], [], 0
-    for source, place, data in zip(*(known.column(c).to_pylist() for c in ("source_id", "place", "passage")), strict=True):
-        words = np.frombuffer(data, dtype=np.uint64)
-        common = end - place
-        if sources and sources[-1] == source and 0 < common <= len(words) and np.array_equal(passages[-1][-1][-common:], words[:common]):
-            passages[-1][-1] = passages[-1][-1][:-common]
-            passages[-1].append(words)
-        else:
-            sources.append(source)
-            passages.append([words])
-        end = place + len(words)
-    return sources, [np.concatenate(p) for p in passages]
-
-
-class PassageFinder:
-    """Finds the words of a text that lie in windows of known passages.
-
-    The automaton holds the passages in phrases of half a window, so each
-    window of a passage contains a whole phrase. Only windows around a phrase
-    that it finds are then compared in full.
-    """
 
-    def __init__(self, sources: list, passages: list[np.ndarray], window: int):
-        self.window, self.phrase = window, window // 2
-        self.sources = sorted(set(sources))
-        rank = {source: i for i, source in enumerate(self.sources)}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for source, words in zip(sources, passages, strict=True):
-            short = self.short(words)
-            for k in range(0, len(short) - self.phrase + 1, self.phrase):
-                self.automaton.add_word(tuple(short[k: k + self.phrase]))
-            keys.append(run_keys(words, window))
-            owners.append(np.full(len(keys[-1]), rank[source]))
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.lexsort((owners, keys))
-        self.keys, self.owners = keys[order], owners[order]
-        self.automaton.make_automaton()
-
-    @staticmethod
-    def short(words: np.ndarray) -> list[int]:
-        return (words & np.uint64(0xFFFFFFFF)).tolist()
-
-    def repeated(self, words: np.ndarray, doc_id) -> np.ndarray:
-        """Which words lie in a window that a document with a smaller id has too."""
-        covered = np.zeros(len(words) + 1, dtype=np.int64)
-        if len(words) < self.window or not len(self.keys):
-            return covered[:-1] > 0
-        ends = np.fromiter((end for end, _ in self.automaton.iter(tuple(self.short(words)))), dtype=np.int64)
-        if len(ends):
-            near = np.zeros(len(words) + 1, dtype=np.int64)
-            begin = ends - self.phrase + 1
-            np.add.at(near, np.maximum(0, begin - (self.window - self.phrase)), 1)
-            np.add.at(near, begin + 1, -1)
-            starts = np.flatnonzero(np.cumsum(near)[: len(words) - self.window + 1])
-            keys = run_keys(words, self.window)[starts]
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            starts = starts[(self.keys[at] == keys) & (self.owners[at] < bisect_left(self.sources, doc_id))]
-            covered[starts] += 1
-            covered[starts + self.window] -= 1
-        return np.cumsum(covered)[:-1] > 0
+def covered(places: np.ndarray, window: int, n_words: int) -> np.ndarray:
+    """Which of a text's words lie in a window that starts at one of ``places``."""
+    change = np.zeros(n_words + 1, dtype=np.int64)
+    change[places] += 1
+    change[places + window] -= 1
+    return np.cumsum(change)[:-1] > 0
 
 
 def without_words(words: Words, row: int, gone: np.ndarray) -> str:
@@ -199,45 +114,38 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         anchors = stored(find_anchors(docs, window), "anchors")
         recurring = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                      .where("low < high").select("anchor"))
-        marks = stored(anchors.join(recurring, "anchor").distinct(), "recurring_anchors", keep=True)
-    of_doc = marks.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
-    marked = stored(docs.join(of_doc, "doc_id", "left"), "marked_documents")
+        marks = stored(anchors.join(recurring, "anchor").distinct(), "recurring_anchors")
+        of_doc = marks.groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors"))
+        # Ids may repeat, so each row gets a number of its own, which is stored with it.
+        marked = stored(docs.join(of_doc, "doc_id", "left").withColumn("_row", F.monotonically_increasing_id()),
+                        "marked_documents", keep=True)
     suspects = marked.where("_anchors is not null")
 
-    plain = suspects.select("doc_id", "text", F.col("_anchors").alias("anchors"))
-    homes = (suspect_windows(plain, window).groupBy("window")
-             .agg(F.min(F.struct("doc_id", "place")).alias("home"), F.max("doc_id").alias("last"))
-             .where("home.doc_id < last")
-             .groupBy(F.col("home.doc_id").alias("doc_id")).agg(F.collect_list("home.place").alias("places")))
-    passages = stored(cut_passages(plain.drop("anchors").join(homes, "doc_id"), window), "passages")
-
-    shards = 1 + (suspects.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("_shard")
-    delivered = passages.join(marks.select("anchor", shard).distinct(), "anchor")
+    with temporary_tables(docs.sparkSession):
+        windows = stored(suspect_windows(suspects, window), "windows")
+        shared = stored(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select("window", "first"), "shared_windows")
+        repeated = stored(windows.join(shared, "window").where("doc_id > first")
+                          .groupBy("_row").agg(F.collect_list("place").alias("_places")), "repeated_windows", keep=True)
 
     counts = ["n_words", "n_removed"]
     names = [c for c in docs.columns if c not in counts]
+    shard = SHARD_CHARS
 
-    def clean(texts: pa.Table, known: pa.Table) -> pa.Table:
-        finder = PassageFinder(*join_overlaps(known), window)
-        done = []
-        for batch in slices(texts.to_batches()):
+    def clean(batches):
+        for batch in slices(batches, limit=shard):
             words = split_words(batch.column("text"))
-            cleaned, removed = batch.column("text").to_pylist(), []
-            for row, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                gone = finder.repeated(words.key[words.first[row]: words.first[row + 1]], doc_id)
-                removed.append(int(gone.sum()))
-                if removed[-1]:
+            cleaned, removed = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
+            for row, places in enumerate(batch.column("_places")):
+                if places.is_valid:
+                    gone = covered(places.values.to_numpy(), window, words.first[row + 1] - words.first[row])
+                    removed[row] = gone.sum()
                     cleaned[row] = without_words(words, row, gone)
             columns = [pa.array(cleaned, pa.string()) if c == "text" else batch.column(c) for c in names]
-            done.append(pa.RecordBatch.from_arrays(
-                [*columns, pa.array(np.diff(words.first)), pa.array(removed, pa.int64())], names + counts))
-        return pa.Table.from_batches(done) if done else pa.table(
-            {c: texts.column(c) for c in names} | {c: pa.array([], pa.int64()) for c in counts})
-
-    schema = with_fields(docs.drop(*counts), n_words="long", n_removed="long")
-    cleaned = (suspects.select(*names, shard).groupBy("_shard").cogroup(delivered.groupBy("_shard"))
-               .applyInArrow(clean, schema))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(words.first)), pa.array(removed)], names + counts)
+
+    cleaned = (suspects.join(repeated, "_row", "left").select(*names, "_places")
+               .mapInArrow(clean, with_fields(docs.drop(*counts), n_words="long", n_removed="long")))
     others = marked.where("_anchors is null").select(
         *names, F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("n_words"),
         F.lit(0).cast("long").alias("n_removed"))

@@ -82,3 +82,9 @@ def test_phrase_that_most_documents_share_and_a_very_long_text(docs_of):
     rows.append((999, " ".join(w for text in own for w in text * 15)))
     found = remove_repeats(docs_of(rows)).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found), key=str) == kept_by_hand(rows, 50)
+
+
+def test_texts_are_cleaned_a_few_at_a_time(docs_of):
+    """No task collects a group of texts or the passages of other documents, whose size would grow with the corpus."""
+    plan = remove_repeats(docs_of(made_up_rows(6, 12)), 12)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "CoGroups" not in plan and "MapGroups" not in plan
