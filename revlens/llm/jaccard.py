@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.storage import stored, temporary_tables
+from revlens.llm.storage import filter_slot, likely_among, stored, temporary_tables
 from revlens.llm.words import mix, run_keys, signed, slices, split_words
 from revlens.sources.tables import read_table
 
@@ -98,16 +98,17 @@ def signatures(shingles: np.ndarray, part: int, whole: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``node``, the key of its set (null if empty)."""
+    """One row per document: ``doc_id``, ``n_shingles``, ``node``, the key of its set (null if empty), and its ``odd`` slices."""
     def run(batches):
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             counts = np.array([len(s) for s in sets])
             keys = np.array([set_key(s) for s in sets], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(keys.view(np.int64), mask=counts == 0)],
-                ["doc_id", "n_shingles", "node"])
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long")
+                [batch.column("doc_id"), pa.array(counts), pa.array(keys.view(np.int64), mask=counts == 0),
+                 pa.array([odd_slices(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "node", "odd"])
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, odd array<long>")
 
 
 def sign_sets(docs: DataFrame, size: int, part: int, whole: int) -> DataFrame:
@@ -129,7 +130,7 @@ def sign_sets(docs: DataFrame, size: int, part: int, whole: int) -> DataFrame:
 
 
 def shared_signatures(signed_sets: DataFrame) -> DataFrame:
-    """Of the signatures that two or more sets have: each set's row, with one set as the ``center`` of them all.
+    """Of the signatures that two or more sets have: one row for each set, with one set as the ``center`` of them all.
 
     Rows arrive sorted, and only one signature's current set is in memory.
     """
@@ -144,7 +145,7 @@ def shared_signatures(signed_sets: DataFrame) -> DataFrame:
             centers = np.repeat(n[start], np.diff(np.append(start, len(s))))
             if signature is not None:
                 centers[: start[1] if len(start) > 1 else len(s)] = center
-            keep = (n != centers) & np.concatenate([[signature is None], np.ones(len(s) - 1, bool)])
+            keep = (n != centers) & np.concatenate([[signature is None], (s[1:] != s[:-1]) | (n[1:] != n[:-1])])
             signature, node, center = s[-1], n[-1], centers[-1]
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (s, n, centers)],
                                              ["signature", "node", "center"])
@@ -152,8 +153,32 @@ def shared_signatures(signed_sets: DataFrame) -> DataFrame:
             .mapInArrow(run, "signature long, node long, center long"))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets have a Jaccard similarity of at least part / whole."""
+def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The sets of the documents whose ``doc_id`` is in ``wanted``, as ``node`` and ``shingles``."""
+    may_be_wanted = likely_among(wanted, "doc_id")
+
+    def run(batches):
+        for batch in slices(b.filter(may_be_wanted(b.column("slot"))) for b in batches):
+            sets = list(shingle_sets(batch.column("text"), size))
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.array([set_key(s) for s in sets], dtype=np.uint64).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate(sets)))], ["doc_id", "node", "shingles"])
+    # Texts stay where they are; only sets are joined.
+    made = (docs.select("doc_id", "text", filter_slot("doc_id").alias("slot"))
+            .mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, node long, shingles array<long>"))
+    return (made.where(F.size("shingles") > 0).join(wanted, made["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+            .select("node", "shingles"))
+
+
+def similar_pairs(pairs: DataFrame, facts: DataFrame, docs: DataFrame, size: int, part: int, whole: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets have a Jaccard similarity of at least part / whole.
+
+    Only the sets of these pairs are made and moved; ``facts`` has a document for each node.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(facts.join(nodes, "node", "left_semi").select("doc_id").distinct(), "wanted")
+    sets = stored(sets_of(docs, wanted, size), "shingles")
     one = {c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab"}
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(one["a"], "a").join(one["b"], "b")
@@ -188,6 +213,13 @@ def may_be_similar(part: int, whole: int) -> Column:
     return (smaller * whole >= (both - smaller) * part) & (F.coalesce(apart, F.lit(0)) * (whole + part) <= both * (whole - part))
 
 
+def possible_pairs(pairs: DataFrame, facts: DataFrame, part: int, whole: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that may be similar."""
+    other = facts.select(F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("odd").alias("other_odd"))
+    return (pairs.join(facts.select(F.col("node").alias("a"), "size", "odd"), "a").join(other, "b")
+            .where(may_be_similar(part, whole)).select("a", "b"))
+
+
 def still_apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
     """Those of the rows ``signature``, ``node`` whose signature occurs in several groups, with each node's ``root``."""
     placed = placed.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -195,10 +227,15 @@ def still_apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(several.select("signature"), "signature")
 
 
-def candidates(placed: DataFrame, others: DataFrame, apart: Column, part: int, whole: int) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of sets that share a signature, are ``apart`` and may be similar."""
-    return (placed.join(others, (placed["signature"] == others["signature"]) & apart & may_be_similar(part, whole))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+def without_equals(placed: DataFrame) -> DataFrame:
+    """Keep one of the signatures that exactly the same nodes have: two sets that are rather alike share hundreds."""
+    nodes = placed.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
+                                            F.bit_xor(F.xxhash64("node")).alias("all"))
+    return placed.join(nodes.groupBy("n", "low", "high", "all").agg(F.min("signature").alias("signature")).select("signature"), "signature")
+
+
+def ordered_pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5) -> DataFrame:
@@ -220,40 +257,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, part: int = 4, whole: int =
     with temporary_tables(docs.sparkSession):
         members = stored(describe_sets(docs, size), "sets")
         shared = stored(shared_signatures(sign_sets(docs, size, part, whole)), "signatures")
-        stars = stored(shared.select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), "stars")
-        nodes = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
-        one_each = stored(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                          .select("doc_id").distinct(), "candidates")
-
-        def keep_sets(batches):
-            for batch in slices(batches):
-                sets = [s for s in shingle_sets(batch.column("text"), size) if len(s)]
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array([set_key(s) for s in sets], dtype=np.uint64).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), signed(values)),
-                     pa.array([odd_slices(s) for s in sets], pa.list_(pa.int64()))],
-                    ["node", "shingles", "odd"])
-
-        sets = stored(docs.select("doc_id", "text").join(one_each, docs["doc_id"].eqNullSafe(one_each["doc_id"]), "left_semi")
-                      .select("text").mapInArrow(keep_sets, "node long, shingles array<long>, odd array<long>"), "shingles")
-        links = stored(similar_pairs(stars, sets, part, whole), "links")
+        stars = stored(shared.select(*ordered_pair("node", "center")).distinct(), "stars")
+        nodes = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        facts = stored(members.join(nodes, "node").groupBy("node")
+                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("odd").alias("odd")), "facts")
+
+        def linked(pairs: DataFrame, name: str) -> DataFrame:
+            return stored(similar_pairs(stored(pairs, "candidates"), facts, docs, size, part, whole), name)
+
+        links = linked(possible_pairs(stars, facts, part, whole), "links")
         groups = connected_components(links)
         # Centers have been compared with all others of their signature.
-        facts = sets.select("node", F.size("shingles").alias("size"), "odd").dropDuplicates(["node"])
-        placed = stored(still_apart(shared.select("signature", "node"), groups).join(facts, "node"), "apart")
+        placed = stored(still_apart(shared.select("signature", "node"), groups), "apart")
         # Most sets that are left have a partner among many in a large group; one more center for each signature finds it.
-        center = placed.groupBy("signature").agg(F.min_by(F.struct("node", "root", "size", "odd"), F.xxhash64("signature", "node")).alias("x"))
-        center = center.select("signature", *[F.col(f"x.{c}").alias(f"other_{c}") for c in ("node", "root", "size", "odd")])
-        found = stored(similar_pairs(candidates(placed, center, F.col("root") != F.col("other_root"), part, whole), sets, part, whole), "second_links")
+        center = placed.groupBy("signature").agg(F.min_by(F.struct("node", "root"), F.xxhash64("signature", "node")).alias("center"))
+        pairs = placed.join(center, "signature").where("root <> center.root").select(*ordered_pair("node", "center.node")).distinct()
+        found = linked(possible_pairs(pairs, facts, part, whole), "second_links")
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
             placed = stored(still_apart(placed.drop("root"), groups), "apart")
+        placed = stored(without_equals(placed).join(facts.drop("doc_id"), "node"), "apart")
         others = placed.toDF(*[c if c == "signature" else f"other_{c}" for c in placed.columns])
-        rest = candidates(placed, others, F.col("root") < F.col("other_root"), part, whole)
-        more = stored(similar_pairs(rest, sets, part, whole), "more_links")
+        rest = (placed.join(others, (placed["signature"] == others["signature"]) & (F.col("root") < F.col("other_root")) & may_be_similar(part, whole))
+                .select(*ordered_pair("node", "other_node")).distinct())
+        more = linked(rest, "more_links")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
         placed = stored(members.join(groups, "node", "left")

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from revlens.llm import jaccard
 from revlens.llm.jaccard import may_be_similar, odd_slices, near_duplicates, signatures
 
 
@@ -89,3 +90,22 @@ def test_ids_of_other_types(spark, docs_of, kind):
     found = near_duplicates(docs.withColumn("doc_id", docs["doc_id"].cast(kind))).collect()
     assert {(int(r.doc_id), int(r.component_id)) for r in found} == {(3, 1), (1, 1), (2, 2), (4, 4)}
     assert {type(r.component_id) for r in found} == {str if kind == "string" else int}
+
+
+def test_sets_that_are_only_rather_alike_stay_where_they_are(docs_of, monkeypatch):
+    pick, rows, moved = random.Random(4), [], {}
+    for i in range(0, 40, 2):  # each text, and one that shares its first 320 of 400 words, a similarity of about 0.66
+        text = [f"{i}w{k}" for k in range(400)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:320] + pick.choices(text, k=80)))]
+    rows += [(40, rows[0][1] + " more")]
+
+    def counted(df, name, keep=False):
+        table = stored(df, name, keep)
+        moved[name] = max(moved.get(name, 0), table.count())
+        return table
+
+    stored = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs_of(rows)).collect()}
+    assert found == {i: 0 if i == 40 else i for i, _ in rows}
+    assert moved["stars"] > 5 and moved["shingles"] == 2

@@ -1,8 +1,9 @@
 import os
 
+import pyarrow.compute as pc
 import pytest
 
-from revlens.llm.storage import discard, stored, temporary_tables
+from revlens.llm.storage import discard, filter_slot, likely_among, stored, temporary_tables
 
 
 def place_of(table):
@@ -30,3 +31,12 @@ def test_an_error_leaves_no_tables_and_other_files_stay(spark, tmp_path):
         place = place_of(stored(spark.range(3), "inner"))
         raise KeyError
     assert not os.path.exists(place)
+
+
+def test_filter_passes_all_wanted_rows_and_hardly_any_others(spark):
+    rows = spark.range(100_000).selectExpr("if(id = 0, null, cast(id as string)) as name", "id % 50 = 0 as wanted")
+    slots = rows.select("wanted", filter_slot("name").alias("slot")).toArrow()
+    wanted, slots = (slots.column(i).combine_chunks() for i in (0, 1))
+    found = likely_among(rows.where("wanted"), "name")(slots)
+    assert pc.and_(found, wanted).true_count == 2000 and found.true_count < 2100
+    assert likely_among(rows.limit(0), "name")(slots).true_count == 0
